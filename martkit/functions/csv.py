@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted field with doubled quotes inside, or any run of
-# characters without a comma.  Each match starts the line or follows a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: a quoted field with doubled quotes
+# inside, or any run of characters without a comma.  The line gets one extra
+# comma in front, so every match consumes a comma and an empty field at
+# the start of the line is not skipped.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_line_end(line: Column) -> Column:
@@ -21,7 +23,7 @@ def strip_line_end(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """The fields of a line as delivered, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
