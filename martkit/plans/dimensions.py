@@ -34,9 +34,14 @@ def dimension_incremental(silver: DataFrame, stored: DataFrame, spec: DimensionS
     twice updates both rows); other rows, NULL keys included, keep theirs.
     New members are keyed from the greatest stored key plus one.
     """
-    bk = spec.business_key
     # Used twice (updates and inserts): save it once instead of aggregating silver twice.
     members = latest_members(silver, spec).checkpoint(eager=True)
+    return merge_members(stored, members, spec)
+
+
+def merge_members(stored: DataFrame, members: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Type 1 merge of resolved members (one row per business key) into ``stored``."""
+    bk = spec.business_key
     if spec.attributes:
         incoming = members.select(
             F.col(bk).alias("__bk"),

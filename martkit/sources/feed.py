@@ -51,20 +51,29 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("_metadata.file_name").alias("feed_file"), *SALES_COLUMNS)
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every physical line of the files under ``path``: ``feed_file``, ``line_no`` (from 1), ``line``.
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Physical lines of the files under ``path`` with their file and split position."""
+    return with_line_source(spark.read.text(path))
 
-    A trailing carriage return is removed by the line reader.  Numbering
-    needs no single task to see a whole file: each split counts its own
-    lines and learns its offset from the splits before it.
-    """
-    raw = spark.read.text(path).select(
+
+def with_line_source(text: DataFrame) -> DataFrame:
+    """Lines of a text-source DataFrame (batch or streaming) with file and split columns."""
+    return text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_name").alias("feed_file"),
         F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__pos"),
     )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give every physical line its 1-based number in its file.
+
+    ``lines`` comes from ``with_line_source`` and holds whole files.  No
+    single task sees a whole file: each split counts its own lines and
+    learns its offset from the splits before it in the same file.
+    """
+    raw = lines.withColumn("__pos", F.monotonically_increasing_id())
     splits = raw.groupBy(F.col("__path").alias("__p"), F.col("__block").alias("__b")).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first")
     )
@@ -76,6 +85,14 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return joined.select("feed_file", "__path", line_no.cast("long").alias("line_no"), "line")
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every physical line of the files under ``path``: ``feed_file``, ``line_no`` (from 1), ``line``.
+
+    A trailing carriage return is removed by the line reader.
+    """
+    return number_lines(text_lines(spark, path))
+
+
 def line_problem(fields: F.Column, line: F.Column) -> F.Column:
     """The first reason a strict load rejects a data line, or NULL when it is good.
 
@@ -147,6 +164,24 @@ def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
+def load_lines(
+    lines: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    strict: bool = False,
+    mode: str = "append",
+) -> DataFrame:
+    """Parse numbered lines and write typed rows and quarantined lines (see ``load_feed``)."""
+    if strict:
+        bad = validate_lines(lines).limit(1).collect()
+        if bad:
+            raise StrictLoadError(f"{bad[0]['feed_file']} line {bad[0]['line_no']}: {bad[0]['reason']}")
+    rows, quarantine = parse_feed(lines)
+    quarantine.write.mode(mode).parquet(quarantine_path)
+    rows.write.mode(mode).parquet(table_path)
+    return rows
+
+
 def load_feed(
     spark: SparkSession,
     path: str,
@@ -162,12 +197,4 @@ def load_feed(
     ``validate_lines`` rejects fails the load before anything is written.
     Returns the rows this load appended.
     """
-    lines = numbered_lines(spark, path)
-    if strict:
-        bad = validate_lines(lines).limit(1).collect()
-        if bad:
-            raise StrictLoadError(f"{bad[0]['feed_file']} line {bad[0]['line_no']}: {bad[0]['reason']}")
-    rows, quarantine = parse_feed(lines)
-    quarantine.write.mode("append").parquet(quarantine_path)
-    rows.write.mode("append").parquet(table_path)
-    return rows
+    return load_lines(numbered_lines(spark, path), table_path, quarantine_path, strict=strict)
