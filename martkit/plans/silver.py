@@ -45,14 +45,16 @@ def units_report(silver: DataFrame) -> DataFrame:
     )
 
 
-PREVIEW_ORDER = [F.col("Date_ID").desc_nulls_last()] + [
-    F.col(c).asc_nulls_first() for c in SALES_COLUMNS if c != "Date_ID"
-]
+def preview_order() -> list:
+    """Most recent Date_ID first, then every other business column ascending."""
+    return [F.col("Date_ID").desc_nulls_last()] + [
+        F.col(c).asc_nulls_first() for c in SALES_COLUMNS if c != "Date_ID"
+    ]
 
 
 def silver_preview(silver: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most recent silver rows in a fixed order, for a quick look."""
-    return silver.orderBy(*PREVIEW_ORDER).limit(n)
+    return silver.orderBy(*preview_order()).limit(n)
 
 
 def silver_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
