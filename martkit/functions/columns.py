@@ -30,9 +30,7 @@ def ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-# Bounds of the signed integer types, as digit strings without a sign.
-_MAX_DIGITS = {64: "9223372036854775807", 32: "2147483647"}
-_MIN_DIGITS = {64: "9223372036854775808", 32: "2147483648"}
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def integer_text_ok(c: ColumnOrName, bits: int = 64) -> Column:
@@ -42,26 +40,22 @@ def integer_text_ok(c: ColumnOrName, bits: int = 64) -> Column:
     signed ``bits``-bit range are rejected.  Leading zeros are allowed.
     """
     text = F.trim(_col(c))
-    shape_ok = text.rlike(r"^[+-]?[0-9]+$")
-    digits = F.regexp_replace(F.regexp_replace(text, r"^[+-]", ""), r"^0+(?=[0-9])", "")
-    negative = text.startswith("-")
-    limit = F.when(negative, F.lit(_MIN_DIGITS[bits])).otherwise(F.lit(_MAX_DIGITS[bits]))
-    # Equal-length digit strings compare like the numbers they spell.
-    in_range = (F.length(digits) < F.length(limit)) | (
-        (F.length(digits) == F.length(limit)) & (digits <= limit)
+    target = "bigint" if bits == 64 else "int"
+    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
+        text.rlike(_INTEGER_TEXT) & text.try_cast(target).isNotNull()
     )
-    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(shape_ok & F.coalesce(in_range, F.lit(False)))
 
 
 def parse_integer(c: ColumnOrName, bits: int = 64) -> Column:
     """Convert delivered text to a bigint (``bits=64``) or int (``bits=32``).
 
     Blanks around the digits are trimmed and an optional sign is accepted;
-    anything else, including fractions and overflow, becomes NULL.
+    anything else, including fractions and overflow, becomes NULL.  The
+    shape test keeps out what a cast alone would accept or round.
     """
     target = "bigint" if bits == 64 else "int"
     text = F.trim(_col(c))
-    return F.when(integer_text_ok(c, bits), text.cast(target)).otherwise(F.lit(None).cast(target))
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(target)).otherwise(F.lit(None).cast(target))
 
 
 def calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:

@@ -34,8 +34,9 @@ def dimension_incremental(silver: DataFrame, stored: DataFrame, spec: DimensionS
     twice updates both rows); other rows, NULL keys included, keep theirs.
     New members are keyed from the greatest stored key plus one.
     """
-    # Used twice (updates and inserts): save it once instead of aggregating silver twice.
-    members = latest_members(silver, spec).checkpoint(eager=True)
+    # Used by the updates, the inserts and the count of new members: keep it
+    # instead of aggregating silver three times.  It holds one row per member.
+    members = latest_members(silver, spec).persist()
     return merge_members(stored, members, spec)
 
 

@@ -157,3 +157,14 @@ def incremental_star_replay_job(spark: SparkSession, data_dir: str) -> DataFrame
         )
         fact = fact.join(dim, fact[spec.surrogate_key] == dim[f"__{spec.surrogate_key}"], "left")
     return fact.select("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", "Revenue", "Units_Sold", "RevenuePerUnit")
+
+
+def bronze_file_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per data file the scheduled extract landed: its batch, name, size and rows."""
+    pipe = _replayed(spark, data_dir, "files")
+    files = pipe.bronze().select(
+        "batch_from",
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+    )
+    return files.groupBy("batch_from", "file_name", "file_size").agg(F.count(F.lit(1)).alias("row_count"))

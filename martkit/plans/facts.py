@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +70,18 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_build(source_as_bronze(spark, data_dir))
 
 
+def write_dimensions(warehouse: Warehouse, build) -> dict[str, DataFrame]:
+    """Write the four dimensions as concurrent Spark jobs; ``build(spec)`` gives each one."""
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        written = pool.map(lambda spec: warehouse.write(build(spec), spec.name), DIMENSIONS)
+        return dict(zip([spec.name for spec in DIMENSIONS], written))
+
+
 def fact_build_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four dimensions from silver, then overwrite the fact with one row per sale."""
     silver = _silver(spark, data_dir)
     warehouse = Warehouse(spark, new_run_dir(spark, "fact_overwrite"))
-    dims = {spec.name: warehouse.write(dimension_initial(silver, spec), spec.name) for spec in DIMENSIONS}
+    dims = write_dimensions(warehouse, lambda spec: dimension_initial(silver, spec))
     return warehouse.write(fact_build(silver, dims, mode="overwrite"), "factsales")
 
 
@@ -80,10 +89,9 @@ def fact_build_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored dimensions from silver, then upsert silver into the stored fact."""
     silver = _silver(spark, data_dir)
     warehouse = Warehouse(spark, new_run_dir(spark, "fact_upsert"))
-    dims = {
-        spec.name: warehouse.write(dimension_incremental(silver, stored_dimension(spark, data_dir, spec), spec), spec.name)
-        for spec in DIMENSIONS
-    }
+    dims = write_dimensions(
+        warehouse, lambda spec: dimension_incremental(silver, stored_dimension(spark, data_dir, spec), spec)
+    )
     target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=stored_fact(spark, data_dir))
     return warehouse.write(fact_build(silver, dims, target, mode="upsert"), "factsales")
 

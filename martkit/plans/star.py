@@ -79,8 +79,9 @@ def star_refresh_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     first = star_refresh(Warehouse(spark, root), source_as_bronze(spark, data_dir), _seeds(spark, data_dir))
     again = spark.newSession()
     second = star_refresh(Warehouse(again, root), source_as_bronze(again, data_dir))
-    rows = [
-        (name, second[name].count(), multiset_differs(first[name], second[name]))
-        for name in STAR_TABLES
-    ]
+    # Six independent comparisons: run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
+        rows = list(
+            pool.map(lambda name: (name, second[name].count(), multiset_differs(first[name], second[name])), STAR_TABLES)
+        )
     return spark.createDataFrame(rows, "table_name string, row_count bigint, changed boolean")

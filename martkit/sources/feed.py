@@ -119,9 +119,14 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``feed_file``, ``line_no`` and ``line``; one output row per
     bad input row, so a line recorded twice is listed twice.
     """
-    data = lines.where(F.col("line_no") > 1)
-    reason = line_problem(csv_fields(F.col("line")), F.col("line"))
-    return data.select("feed_file", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    # Split once; the reason refers to the fields many times.  The bad lines
+    # are kept by exploding a zero- or one-element array rather than by a
+    # filter, which the optimiser would push below the split and so repeat
+    # the split inside the filter for every field it checks.
+    data = lines.where(F.col("line_no") > 1).select("feed_file", "line_no", "line", csv_fields(F.col("line")).alias("__f"))
+    reason = line_problem(F.col("__f"), F.col("line"))
+    flagged = F.when(reason.isNotNull(), F.array(reason)).otherwise(F.array().cast("array<string>"))
+    return data.select("feed_file", "line_no", F.explode(flagged).alias("reason"), "line")
 
 
 def _typed(fields: F.Column, header: F.Column) -> list[F.Column]:
