@@ -12,6 +12,7 @@ failed copy or an empty range leaves it where it was.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -169,7 +170,7 @@ def extract_run(
             F.lit(run_id).cast("long").alias("run_id"),
             F.lit(w).alias("batch_from"),
         )
-        counter = Observation(f"extract_{run_id}")
+        counter = Observation(f"extract_{run_id}_{uuid.uuid4().hex}")
         (
             batch.observe(counter, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")

@@ -34,10 +34,7 @@ def dimension_incremental(silver: DataFrame, stored: DataFrame, spec: DimensionS
     twice updates both rows); other rows, NULL keys included, keep theirs.
     New members are keyed from the greatest stored key plus one.
     """
-    # Used by the updates, the inserts and the count of new members: keep it
-    # instead of aggregating silver three times.  It holds one row per member.
-    members = latest_members(silver, spec).persist()
-    return merge_members(stored, members, spec)
+    return merge_members(stored, latest_members(silver, spec), spec)
 
 
 def merge_members(stored: DataFrame, members: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -70,10 +67,16 @@ def refresh_dimension(warehouse: Warehouse, silver: DataFrame, spec: DimensionSp
     """Refresh ``spec`` in the warehouse and write it as a new version.
 
     A missing table is treated as empty with the same schema (or as
-    ``seed`` when given); the first write creates it at its path.
+    ``seed`` when given); the first write creates it at its path.  The
+    resolved members (one row per member) are cached for the count of new
+    members and the write, and released afterwards.
     """
     stored = warehouse.read(spec.name, schema=spec.schema, seed=seed)
-    return warehouse.write(dimension_incremental(silver, stored, spec), spec.name)
+    members = latest_members(silver, spec).persist()
+    try:
+        return warehouse.write(merge_members(stored, members, spec), spec.name)
+    finally:
+        members.unpersist()
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

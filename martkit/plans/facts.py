@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martkit.functions.columns import ratio
 from martkit.operators.members import key_lookup
 from martkit.operators.upsert import fact_upsert
-from martkit.plans.dimensions import dimension_incremental, dimension_initial
+from martkit.plans.dimensions import dimension_initial, refresh_dimension
 from martkit.plans.inputs import source_as_bronze, stored_dimension, stored_fact
 from martkit.plans.silver import silver_build
 from martkit.schema import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, DIMENSIONS, FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA
@@ -89,9 +89,11 @@ def fact_build_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored dimensions from silver, then upsert silver into the stored fact."""
     silver = _silver(spark, data_dir)
     warehouse = Warehouse(spark, new_run_dir(spark, "fact_upsert"))
-    dims = write_dimensions(
-        warehouse, lambda spec: dimension_incremental(silver, stored_dimension(spark, data_dir, spec), spec)
-    )
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        written = pool.map(
+            lambda spec: refresh_dimension(warehouse, silver, spec, seed=stored_dimension(spark, data_dir, spec)), DIMENSIONS
+        )
+        dims = dict(zip([spec.name for spec in DIMENSIONS], written))
     target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=stored_fact(spark, data_dir))
     return warehouse.write(fact_build(silver, dims, target, mode="upsert"), "factsales")
 

@@ -53,9 +53,9 @@ def star_refresh(
     return {"silver": silver, **dims, "factsales": fact}
 
 
-def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: ``table_name`` and ``row_count``."""
-    rows = [(name, tables[name].count()) for name in STAR_TABLES]
+def row_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """One row per star table: ``table_name`` and the rows its last write produced."""
+    rows = [(name, warehouse.row_counts[name]) for name in STAR_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -66,8 +66,8 @@ def _seeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def star_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the whole star from the source over the stored gold tables; report row counts."""
     warehouse = Warehouse(spark, new_run_dir(spark, "star"))
-    tables = star_refresh(warehouse, source_as_bronze(spark, data_dir), _seeds(spark, data_dir))
-    return row_counts(spark, tables)
+    star_refresh(warehouse, source_as_bronze(spark, data_dir), _seeds(spark, data_dir))
+    return row_counts(spark, warehouse)
 
 
 def star_refresh_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +78,11 @@ def star_refresh_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "star_rerun")
     first = star_refresh(Warehouse(spark, root), source_as_bronze(spark, data_dir), _seeds(spark, data_dir))
     again = spark.newSession()
-    second = star_refresh(Warehouse(again, root), source_as_bronze(again, data_dir))
+    rerun = Warehouse(again, root)
+    second = star_refresh(rerun, source_as_bronze(again, data_dir))
     # Six independent comparisons: run them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
         rows = list(
-            pool.map(lambda name: (name, second[name].count(), multiset_differs(first[name], second[name])), STAR_TABLES)
+            pool.map(lambda name: (name, rerun.row_counts[name], multiset_differs(first[name], second[name])), STAR_TABLES)
         )
     return spark.createDataFrame(rows, "table_name string, row_count bigint, changed boolean")

@@ -9,7 +9,10 @@ previous version current and readable.  One writer per table is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v"
@@ -99,6 +102,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = HadoopFiles(spark)
+        self.row_counts: dict[str, int] = {}
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -140,12 +144,18 @@ class Warehouse:
         return f"{self.table_path(name)}/{_VERSION_PREFIX}{last + 1:09d}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Land ``df`` as the next version of ``name`` and return it read back."""
+        """Land ``df`` as the next version of ``name`` and return it read back.
+
+        The number of rows written is counted during the write and kept in
+        ``row_counts[name]``, so reporting it needs no second scan.
+        """
         path = self.next_version_path(name)
-        writer = df.write.mode("errorifexists")
+        counter = Observation(f"rows_{name}_{uuid.uuid4().hex}")
+        writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.row_counts[name] = int(counter.get["rows"])
         return parquet_scan(self.spark, path)
 
     def register(self, name: str, database: str) -> str:
