@@ -26,31 +26,20 @@ _BEFORE = "__before"
 _ROW_BITS = 33
 
 
-# Inputs up to this many rows are numbered by one ordered window in a single
-# task; larger ones take the distributed path.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def dense_ordinal(
     df: DataFrame,
     order: Sequence[Column],
     name: str,
     partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Number the rows 1, 2, 3, ... in ``order`` within each ``partition_by`` group.
 
     Rows must be distinct on ``partition_by`` plus the ``order`` columns, so the
-    numbering is fixed.  The rows are counted first: up to
-    ``single_task_rows`` they are numbered with a plain window, a size a
-    single task handles easily.  Beyond that, groups of any size spread over
-    many range partitions, saved once with a reliable checkpoint in the
-    session's checkpoint folder.
+    numbering is fixed.  Groups of any size spread over many range
+    partitions, saved once with a reliable checkpoint in the session's
+    checkpoint folder; no task ever holds more than its own range.
     """
-    if df.count() <= single_task_rows:
-        w = Window.partitionBy(*partition_by).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
     return _dense_ordinal_ranged(df, order, name, partition_by, num_partitions)
 
 
@@ -91,16 +80,14 @@ def _dense_ordinal_ranged(
     )
 
 
-def assign_keys(
-    members: DataFrame, business_key: str, key_name: str, start: int, single_task_rows: int = SINGLE_TASK_ROWS
-) -> DataFrame:
+def assign_keys(members: DataFrame, business_key: str, key_name: str, start: int) -> DataFrame:
     """Give each member a surrogate key ``start``, ``start + 1``, ... in business-key order.
 
     ``members`` holds one row per business key.  Keys are dense and depend
     only on the members and ``start``, never on the partitioning.
     """
     return dense_ordinal(
-        members, [F.col(business_key).asc_nulls_first()], "__ordinal", single_task_rows=single_task_rows
+        members, [F.col(business_key).asc_nulls_first()], "__ordinal"
     ).select(
         *[F.col(c) for c in members.columns],
         (F.col("__ordinal") + F.lit(start - 1)).cast("long").alias(key_name),

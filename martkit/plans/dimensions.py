@@ -68,8 +68,8 @@ def refresh_dimension(warehouse: Warehouse, silver: DataFrame, spec: DimensionSp
 
     A missing table is treated as empty with the same schema (or as
     ``seed`` when given); the first write creates it at its path.  The
-    resolved members (one row per member) are cached for the count of new
-    members and the write, and released afterwards.
+    resolved members (one row per member) are cached for the numbering of
+    new members and the write, and released afterwards.
     """
     stored = warehouse.read(spec.name, schema=spec.schema, seed=seed)
     members = latest_members(silver, spec).persist()
