@@ -66,6 +66,20 @@ def fact_build(silver: DataFrame, dims: dict[str, DataFrame], target: DataFrame
     return fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS)
 
 
+def write_fact_upsert(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame], target: DataFrame) -> DataFrame:
+    """Upsert silver into ``target`` and write the result as the next ``factsales`` version.
+
+    The grain rows feed both the inserts and the anti-join that drops the
+    replaced target rows; they are cached for the write, so silver is
+    scanned and the keys are looked up once, and released afterwards.
+    """
+    grains = aggregate_to_grain(star_key_join(silver, dims)).persist()
+    try:
+        return warehouse.write(fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS), "factsales")
+    finally:
+        grains.unpersist()
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_build(source_as_bronze(spark, data_dir))
 
@@ -95,7 +109,7 @@ def fact_build_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         dims = dict(zip([spec.name for spec in DIMENSIONS], written))
     target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=stored_fact(spark, data_dir))
-    return warehouse.write(fact_build(silver, dims, target, mode="upsert"), "factsales")
+    return write_fact_upsert(warehouse, silver, dims, target)
 
 
 def key_lookup_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martkit.operators.compare import multiset_differs
 from martkit.plans.dimensions import refresh_dimension
-from martkit.plans.facts import fact_build
+from martkit.plans.facts import write_fact_upsert
 from martkit.plans.inputs import source_as_bronze, stored_dimensions, stored_fact
 from martkit.plans.silver import silver_build
-from martkit.schema import DIMENSIONS, FACT_SCHEMA, SILVER_SCHEMA
+from martkit.schema import DIMENSIONS, FACT_SCHEMA
 from martkit.session import new_run_dir
 from martkit.sources.tables import Warehouse
 
@@ -49,7 +48,7 @@ def star_refresh(
     else:
         dims = dict(refresh(spec) for spec in DIMENSIONS)
     target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=seeds.get("factsales"))
-    fact = warehouse.write(fact_build(silver, dims, target, mode="upsert"), "factsales")
+    fact = write_fact_upsert(warehouse, silver, dims, target)
     return {"silver": silver, **dims, "factsales": fact}
 
 

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.operators.upsert import fact_upsert
 from martkit.plans.dimensions import merge_members
-from martkit.plans.facts import aggregate_to_grain, star_key_join
+from martkit.plans.facts import write_fact_upsert
 from martkit.functions.columns import model_category, ratio
-from martkit.schema import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, DIMENSIONS, FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA, DimensionSpec
+from martkit.schema import DIM_BRANCH, DIM_DEALER, DIM_MODEL, DIMENSIONS, FACT_SCHEMA, DimensionSpec
 from martkit.sources.tables import Warehouse
 from martkit.streaming.common import land_batch, run
 
@@ -121,8 +120,7 @@ def upsert_fact_stream(
         batch = land_batch(batch, f"{warehouse.root}/_batches/factsales", batch_id)
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
             dims = dict(zip([s.name for s in DIMENSIONS], pool.map(lambda s: refresh(s, batch), DIMENSIONS)))
-        keyed = star_key_join(batch.withColumn("RevenuePerUnit", ratio("Revenue", "Units_Sold")), dims)
         target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=seeds.get("factsales"))
-        warehouse.write(fact_upsert(target.select(*FACT_COLUMNS), aggregate_to_grain(keyed), FACT_KEYS), "factsales")
+        write_fact_upsert(warehouse, batch.withColumn("RevenuePerUnit", ratio("Revenue", "Units_Sold")), dims, target)
 
     return run(grains.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)

@@ -1,6 +1,5 @@
 """Physical plans: filters reach the scan, no Python UDF runs, keys are numbered in parallel."""
 
-from pyspark.sql import functions as F
 
 from martkit.operators.extract import watermark_range
 from martkit.plans import facts, silver
