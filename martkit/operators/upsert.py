@@ -53,10 +53,30 @@ def scd1_upsert(
     return source.select(*target.columns).unionByName(kept)
 
 
-def fact_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Touched-value sets up to this size are broadcast to split the target.
+MAX_BROADCAST_TOUCHED = 5_000_000
+
+
+def fact_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], prune_on: str | None = None) -> DataFrame:
     """Replace the measures of every grain the source holds; keep other target rows.
 
     Grains match NULL-safely, and stored repeats of an untouched grain stay.
     The source must hold one row per grain (see ``aggregate_to_grain``).
+
+    ``prune_on`` names a grain column (such as the date key) that splits the
+    target: rows whose value the source never holds cannot match, so they
+    pass straight through without being shuffled, and only the touched
+    part of the target is merged.  The touched values are broadcast when
+    their count is within ``MAX_BROADCAST_TOUCHED``.
     """
-    return scd1_upsert(target, source, keys, null_safe=True)
+    if prune_on is None:
+        return scd1_upsert(target, source, keys, null_safe=True)
+    if prune_on not in keys:
+        raise ValueError(f"{prune_on} is not a grain column")
+    touched = source.select(F.col(prune_on).alias("__touched")).distinct()
+    if touched.count() <= MAX_BROADCAST_TOUCHED:
+        touched = F.broadcast(touched)
+    on = target[prune_on].eqNullSafe(touched["__touched"])
+    hit = target.join(touched, on, "left_semi")
+    untouched = target.join(touched, on, "left_anti")
+    return scd1_upsert(hit, source, keys, null_safe=True).unionByName(untouched)

@@ -69,13 +69,16 @@ def fact_build(silver: DataFrame, dims: dict[str, DataFrame], target: DataFrame
 def write_fact_upsert(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame], target: DataFrame) -> DataFrame:
     """Upsert silver into ``target`` and write the result as the next ``factsales`` version.
 
-    The grain rows feed both the inserts and the anti-join that drops the
-    replaced target rows; they are cached for the write, so silver is
-    scanned and the keys are looked up once, and released afterwards.
+    The grain rows feed the inserts, the touched date keys and the
+    anti-join that drops the replaced target rows; they are cached for the
+    write, so silver is scanned and the keys are looked up once, and
+    released afterwards.  Stored rows on untouched dates are copied without
+    a shuffle.
     """
     grains = aggregate_to_grain(star_key_join(silver, dims)).persist()
     try:
-        return warehouse.write(fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS), "factsales")
+        merged = fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS, prune_on="dim_date_key")
+        return warehouse.write(merged, "factsales")
     finally:
         grains.unpersist()
 

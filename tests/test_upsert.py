@@ -23,3 +23,19 @@ def test_fact_upsert_is_null_safe_and_keeps_stored_repeats(spark):
     source = spark.createDataFrame([(1, None, 99)], "a bigint, b bigint, m bigint")
     got = sorted(fact_upsert(target, source, ["a", "b"]).collect(), key=str)
     assert got == sorted([(1, None, 99), (2, 5, 7), (2, 5, 7)], key=str)
+
+
+def test_pruned_fact_upsert_equals_plain(spark):
+    import random
+
+    from martkit.operators.compare import multiset_differs
+
+    rng = random.Random(5)
+    target = spark.createDataFrame(
+        [(rng.choice([1, 2, None]), rng.choice([10, 11, 12, None]), rng.randint(0, 9)) for _ in range(300)],
+        "a bigint, d bigint, m bigint",
+    )
+    source = spark.createDataFrame([(1, 10, 100), (None, None, 200), (2, 13, 300)], "a bigint, d bigint, m bigint")
+    plain = fact_upsert(target, source, ["a", "d"])
+    pruned = fact_upsert(target, source, ["a", "d"], prune_on="d")
+    assert not multiset_differs(plain, pruned)
