@@ -62,6 +62,26 @@ def high_watermark(df: DataFrame, column: str) -> Column:
     return F.max(column)
 
 
+def bronze_sink(batch: DataFrame, bronze_root: str) -> int:
+    """Land one extracted batch under ``bronze_root`` and return its row count.
+
+    ``batch`` carries a ``batch_from`` column with one value; the batch
+    becomes the partition folder of that value.  Dynamic partition
+    overwrite replaces exactly that folder, so writing the same batch again
+    (a retry) leaves one copy, and other batches are untouched.  The rows
+    are counted while they are written.
+    """
+    counter = Observation(f"bronze_{uuid.uuid4().hex}")
+    (
+        batch.observe(counter, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_from")
+        .parquet(bronze_root)
+    )
+    return int(counter.get["rows"])
+
+
 @dataclass
 class RunResult:
     run_id: int
@@ -170,15 +190,7 @@ def extract_run(
             F.lit(run_id).cast("long").alias("run_id"),
             F.lit(w).alias("batch_from"),
         )
-        counter = Observation(f"extract_{run_id}_{uuid.uuid4().hex}")
-        (
-            batch.observe(counter, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_from")
-            .parquet(bronze_root)
-        )
-        landed = int(counter.get["rows"])
+        landed = bronze_sink(batch, bronze_root)
         if interrupt_before_commit:
             raise ExtractInterrupted(f"run {run_id} stopped after writing batch {w}")
         new_w = hi

@@ -92,3 +92,11 @@ def test_validation_reasons_and_summary(spark):
     assert summary["a.csv"].bad_lines == 5 and summary["a.csv"].data_lines == 7
     assert summary["c.csv"].physical_rows == 3 and summary["c.csv"].resent_of == "b.csv"
     assert summary["b.csv"].resent_of is None and summary["a.csv"].resent_of is None
+
+
+def test_loading_twice_appends_twice(spark, files):
+    run = new_run_dir(spark, "twice")
+    load_feed(spark, files, f"{run}/src", f"{run}/q")
+    load_feed(spark, files, f"{run}/src", f"{run}/q")
+    assert spark.read.parquet(f"{run}/src").count() == 12
+    assert spark.read.parquet(f"{run}/q").count() == 2
