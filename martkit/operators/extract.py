@@ -38,6 +38,8 @@ CONTROL_SCHEMA = T.StructType(
     ]
 )
 
+_FIELD = {f.name: i for i, f in enumerate(CONTROL_SCHEMA.fields)}
+
 BRONZE_SCHEMA = T.StructType(
     SALES_SCHEMA.fields
     + [T.StructField("run_id", T.LongType()), T.StructField("batch_from", T.StringType())]
@@ -116,10 +118,10 @@ class WatermarkStore:
 
     def current(self) -> str:
         rows = self._rows()
-        return rows[-1][7] if rows else self.initial
+        return rows[-1][_FIELD["watermark_after"]] if rows else self.initial
 
     def recorded_runs(self) -> set[int]:
-        return {r[1] for r in self._rows()}
+        return {r[_FIELD["run_id"]] for r in self._rows()}
 
     def record(self, result: RunResult, flush: bool = True) -> None:
         """Append this run to the log and publish the log as the next table version.

@@ -75,13 +75,19 @@ def extract_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe.bronze().select(*SALES_COLUMNS, "run_id", "batch_from")
 
 
-def reset_reload(pipe: ExtractPipeline, source: DataFrame, bronze_root: str, run_id: int) -> DataFrame:
+def reset_reload(
+    pipe: ExtractPipeline, source: DataFrame, bronze_root: str, run_id: int, empty_source=None
+) -> DataFrame:
     """Rewind the watermark to its initial value and extract everything into a new bronze root.
 
-    The source table is left as it is; rows the watermark skipped land now.
+    Rows the watermark skipped land now.  The source table is left as it is
+    unless ``empty_source`` (a callable, such as a JDBC truncate) is given;
+    it then runs after the reload, on explicit request only.
     """
     pipe.control.reset(run_id)
     extract_run(source, bronze_root, pipe.control, run_id + 1)
+    if empty_source is not None:
+        empty_source()
     return read_bronze(pipe.spark, bronze_root)
 
 

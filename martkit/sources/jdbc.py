@@ -71,3 +71,12 @@ def jdbc_range_scan(
     whole range.
     """
     return spark.read.jdbc(url, table, predicates=range_predicates(column, lo, hi, split_points), properties=properties or {})
+
+
+def jdbc_truncate(spark: SparkSession, url: str, table: str, schema, properties: dict[str, str] | None = None) -> None:
+    """Empty ``table`` but keep its definition (``TRUNCATE`` where the database supports it).
+
+    Only for an explicit reset of the source: nothing in the extract calls it.
+    """
+    props = {"truncate": "true", **(properties or {})}
+    spark.createDataFrame([], schema).write.jdbc(url, table, mode="overwrite", properties=props)

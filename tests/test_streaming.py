@@ -5,7 +5,6 @@ The sales rows are made up for the test.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from martkit.schema import DIM_BRANCH
 from martkit.session import new_run_dir
