@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the extract jobs and the star refresh.
+"""DuckDB SQL stating what the extract jobs and the star refresh return.
 
 A recursive query replays the watermark over ``extract_runs``: each run
 sees the source rows loaded by its ``run_at``, fixes ``hi`` as their
@@ -8,7 +8,7 @@ and ``hi > w``.
 
 from __future__ import annotations
 
-from martkit.plans.reference_sql import (
+from martkit.plans.mart_sql import (
     DIM_BRANCH_INCREMENTAL_SQL,
     DIM_DATE_INCREMENTAL_SQL,
     DIM_DEALER_INCREMENTAL_SQL,

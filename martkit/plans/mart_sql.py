@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the silver, dimension and fact jobs return.
+"""DuckDB SQL stating what the silver, dimension and fact jobs return.
 
 Each statement reads the input tables as views named after them
 (``car_sales_source``, ``stored_dim_branch``, ...).  Tests run them with

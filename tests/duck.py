@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over the input tables and compare with Spark results."""
+"""Run DuckDB SQL over the input tables and compare its result with Spark results."""
 
 from __future__ import annotations
 

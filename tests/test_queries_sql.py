@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on the odd tables.
+"""Every job with DuckDB SQL beside it returns exactly what the SQL returns, on the odd tables.
 
 The odd tables hold NULLs, repeated rows and repeated keys.  Orders that a
 query promises (the units report, the preview) are checked separately.
@@ -6,27 +6,27 @@ query promises (the units report, the preview) are checked separately.
 
 import pytest
 
-from martkit.plans import audits, dimensions, extracts, extracts_sql, facts, feed_checks, reference_sql, reports, silver, star
+from martkit.plans import audits, dimensions, extracts, extracts_sql, facts, feed_checks, mart_sql, reports, silver, star
 from tests.duck import assert_same_rows, duck_rows
 
 CASES = [
-    (silver.silver_build_job, reference_sql.SILVER_SQL),
-    (silver.units_report_job, reference_sql.UNITS_REPORT_SQL),
-    (silver.silver_preview_job, reference_sql.SILVER_PREVIEW_SQL),
-    (dimensions.dim_branch_initial_job, reference_sql.DIM_BRANCH_INITIAL_SQL),
-    (dimensions.dim_dealer_initial_job, reference_sql.DIM_DEALER_INITIAL_SQL),
-    (dimensions.dim_model_initial_job, reference_sql.DIM_MODEL_INITIAL_SQL),
-    (dimensions.dim_date_initial_job, reference_sql.DIM_DATE_INITIAL_SQL),
-    (dimensions.dim_branch_incremental_job, reference_sql.DIM_BRANCH_INCREMENTAL_SQL),
-    (dimensions.dim_dealer_incremental_job, reference_sql.DIM_DEALER_INCREMENTAL_SQL),
-    (dimensions.dim_model_incremental_job, reference_sql.DIM_MODEL_INCREMENTAL_SQL),
-    (dimensions.dim_date_incremental_job, reference_sql.DIM_DATE_INCREMENTAL_SQL),
-    (dimensions.new_members_branch_job, reference_sql.NEW_MEMBERS_BRANCH_SQL),
-    (dimensions.dimension_drift_branch_job, reference_sql.DIMENSION_DRIFT_BRANCH_SQL),
-    (dimensions.next_key_per_dimension_job, reference_sql.NEXT_KEY_PER_DIMENSION_SQL),
-    (facts.key_lookup_branch_job, reference_sql.KEY_LOOKUP_BRANCH_SQL),
-    (facts.fact_build_overwrite_job, reference_sql.FACT_BUILD_OVERWRITE_SQL),
-    (facts.fact_build_upsert_job, reference_sql.FACT_BUILD_UPSERT_SQL),
+    (silver.silver_build_job, mart_sql.SILVER_SQL),
+    (silver.units_report_job, mart_sql.UNITS_REPORT_SQL),
+    (silver.silver_preview_job, mart_sql.SILVER_PREVIEW_SQL),
+    (dimensions.dim_branch_initial_job, mart_sql.DIM_BRANCH_INITIAL_SQL),
+    (dimensions.dim_dealer_initial_job, mart_sql.DIM_DEALER_INITIAL_SQL),
+    (dimensions.dim_model_initial_job, mart_sql.DIM_MODEL_INITIAL_SQL),
+    (dimensions.dim_date_initial_job, mart_sql.DIM_DATE_INITIAL_SQL),
+    (dimensions.dim_branch_incremental_job, mart_sql.DIM_BRANCH_INCREMENTAL_SQL),
+    (dimensions.dim_dealer_incremental_job, mart_sql.DIM_DEALER_INCREMENTAL_SQL),
+    (dimensions.dim_model_incremental_job, mart_sql.DIM_MODEL_INCREMENTAL_SQL),
+    (dimensions.dim_date_incremental_job, mart_sql.DIM_DATE_INCREMENTAL_SQL),
+    (dimensions.new_members_branch_job, mart_sql.NEW_MEMBERS_BRANCH_SQL),
+    (dimensions.dimension_drift_branch_job, mart_sql.DIMENSION_DRIFT_BRANCH_SQL),
+    (dimensions.next_key_per_dimension_job, mart_sql.NEXT_KEY_PER_DIMENSION_SQL),
+    (facts.key_lookup_branch_job, mart_sql.KEY_LOOKUP_BRANCH_SQL),
+    (facts.fact_build_overwrite_job, mart_sql.FACT_BUILD_OVERWRITE_SQL),
+    (facts.fact_build_upsert_job, mart_sql.FACT_BUILD_UPSERT_SQL),
     (star.star_refresh_job, extracts_sql.STAR_REFRESH_SQL),
     (star.star_refresh_rerun_job, extracts_sql.STAR_REFRESH_RERUN_SQL),
     (extracts.incremental_extract_job, extracts_sql.INCREMENTAL_EXTRACT_SQL),
@@ -64,7 +64,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, odd_dir, job, sql):
+def test_job_matches_mart_sql(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
@@ -79,7 +79,7 @@ def test_units_report_order(spark, odd_dir):
 
 def test_preview_order_is_fixed(spark, odd_dir):
     got = [tuple(r) for r in silver.silver_preview_job(spark, odd_dir).collect()]
-    _, want = duck_rows(reference_sql.SILVER_PREVIEW_SQL, odd_dir)
+    _, want = duck_rows(mart_sql.SILVER_PREVIEW_SQL, odd_dir)
     assert [g[:12] for g in got] == [tuple(w)[:12] for w in want]
 
 
