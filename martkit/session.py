@@ -16,6 +16,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Turn on adaptive execution, partition coalescing and skew-join splitting unless set."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
