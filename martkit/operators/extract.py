@@ -219,9 +219,11 @@ def schedule_bounds(
 ) -> dict[int, tuple[str | None, int]]:
     """Upper bound and seen-row count of every scheduled run, in one pass over the source.
 
-    Each row is assigned to the first run that sees it, through a broadcast
-    join against the run intervals ``(previous run_at, run_at]``; the
-    schedule is small and its length is checked by the caller.  The
+    Each row belongs to the first run that sees it: the run whose interval
+    ``(previous run_at, run_at]`` holds its ``loaded_at``.  Rows loaded by the
+    first run need no lookup.  The other intervals are listed once per
+    calendar day they cover and joined on the row's day, so a row meets
+    only the runs of its own day instead of the whole schedule.  The
     per-run maxima and counts are then accumulated in run order.
     """
     spark = source.sparkSession
@@ -230,13 +232,27 @@ def schedule_bounds(
     for r in schedule:
         intervals.append((int(r["run_id"]), prev, r["run_at"]))
         prev = r["run_at"]
+    if not intervals:
+        return {}
     at_type = source.schema[loaded_at].dataType.simpleString()
-    iv = spark.createDataFrame(intervals, f"__run long, __after {at_type}, __until {at_type}")
+    first_run, _, first_until = intervals[0]
+    iv = spark.createDataFrame(intervals[1:], f"__run long, __after {at_type}, __until {at_type}")
+    by_day = iv.select(
+        "*", F.explode(F.sequence(F.to_date("__after"), F.to_date("__until"))).alias("__day")
+    )
     t = F.col(loaded_at)
-    inside = (F.col("__after").isNull() | (t > F.col("__after"))) & (t <= F.col("__until"))
+    rest = source.select(column, loaded_at).where(t > F.lit(first_until))
+    # One row per (run, day) of the schedule: bounded by its calendar span.
+    matched = rest.join(
+        F.broadcast(by_day),
+        (F.to_date(t) == F.col("__day")) & (t > F.col("__after")) & (t <= F.col("__until")),
+        "inner",
+    ).select(column, "__run")
+    early = source.select(column, loaded_at).where(t <= F.lit(first_until)).select(
+        column, F.lit(first_run).cast("long").alias("__run")
+    )
     per_run = (
-        source.select(column, loaded_at)
-        .join(F.broadcast(iv), inside, "inner")
+        early.unionByName(matched)
         .groupBy("__run")
         .agg(F.max(column).alias("hi"), F.count(F.lit(1)).alias("n"))
         .collect()

@@ -110,30 +110,33 @@ def bronze_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# A schedule longer than this is not broadcast to every task.
-_MAX_BROADCAST_RANGES = 100_000
+# Lookup tables up to this many rows are broadcast to every task.
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def unlanded_rows(source: DataFrame, history: DataFrame, runs: DataFrame, column: str = "Date_ID") -> DataFrame:
     """Source rows that no run landed, with ``reason`` 'null_date' or 'late'.
 
     A row lands in the run whose range ``(batch_from, batch_to]`` holds its
-    watermark value, if that run saw it (``loaded_at <= run_at``).  Ranges
-    of landing runs are disjoint, one per run, so the small range table is
-    broadcast after its size is checked.
+    watermark value, if that run saw it (``loaded_at <= run_at``).  The
+    landing ranges are disjoint, so each distinct watermark value maps to
+    at most one run: that small mapping (distinct values times landing
+    runs) is built first, and the rows are then matched to it by an
+    equi-join on the value, broadcast when its checked size allows.
     """
     ranges = (
         history.where(F.col("rows_landed") > 0)
         .join(runs.select("run_id", "run_at"), "run_id")
         .select(F.col("batch_from").alias("__lo"), F.col("batch_to").alias("__hi"), F.col("run_at").alias("__at"))
     )
-    n = ranges.count()
-    if n > _MAX_BROADCAST_RANGES:
-        raise ValueError(f"{n} landed batches exceed the broadcast bound {_MAX_BROADCAST_RANGES}")
-    c = F.col(column)
-    hit = (c > F.col("__lo")) & (c <= F.col("__hi")) & (F.col("loaded_at") <= F.col("__at"))
-    missed = source.join(F.broadcast(ranges), hit, "left_anti")
-    reason = F.when(c.isNull(), F.lit("null_date")).otherwise(F.lit("late"))
+    values = source.where(F.col(column).isNotNull()).select(F.col(column).alias("__v")).distinct()
+    inside = (F.col("__v") > F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
+    value_run = values.join(F.broadcast(ranges), inside, "inner").select("__v", "__at")
+    if value_run.count() <= _MAX_BROADCAST_ROWS:
+        value_run = F.broadcast(value_run)
+    seen = (F.col(column) == F.col("__v")) & (F.col("loaded_at") <= F.col("__at"))
+    missed = source.join(value_run, seen, "left_anti")
+    reason = F.when(F.col(column).isNull(), F.lit("null_date")).otherwise(F.lit("late"))
     return missed.select(*source.columns, reason.alias("reason"))
 
 
