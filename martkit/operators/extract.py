@@ -50,6 +50,17 @@ class ExtractInterrupted(RuntimeError):
     """Raised on request between the bronze write and the watermark update."""
 
 
+def time_literal(value, data_type: T.DataType) -> Column:
+    """A literal of ``value`` typed like the column it is compared with.
+
+    Wall-clock (``timestamp_ntz``) columns get a wall-clock literal built
+    from text, so neither the session nor the machine time zone shifts it.
+    """
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def watermark_range(df: DataFrame, column: str, lo: str, hi: str) -> DataFrame:
     """Rows with ``lo < column <= hi`` in the column's order; NULL never qualifies.
 
@@ -241,14 +252,15 @@ def schedule_bounds(
         "*", F.explode(F.sequence(F.to_date("__after"), F.to_date("__until"))).alias("__day")
     )
     t = F.col(loaded_at)
-    rest = source.select(column, loaded_at).where(t > F.lit(first_until))
+    at = source.schema[loaded_at].dataType
+    rest = source.select(column, loaded_at).where(t > time_literal(first_until, at))
     # One row per (run, day) of the schedule: bounded by its calendar span.
     matched = rest.join(
         F.broadcast(by_day),
         (F.to_date(t) == F.col("__day")) & (t > F.col("__after")) & (t <= F.col("__until")),
         "inner",
     ).select(column, "__run")
-    early = source.select(column, loaded_at).where(t <= F.lit(first_until)).select(
+    early = source.select(column, loaded_at).where(t <= time_literal(first_until, at)).select(
         column, F.lit(first_run).cast("long").alias("__run")
     )
     per_run = (
@@ -296,7 +308,8 @@ def replay_schedule(
     bounds = schedule_bounds(source, schedule, column, loaded_at) if todo else {}
     results = []
     for r in todo:
-        seen = source.where(F.col(loaded_at) <= F.lit(r["run_at"])).drop(loaded_at)
+        run_at = time_literal(r["run_at"], source.schema[loaded_at].dataType)
+        seen = source.where(F.col(loaded_at) <= run_at).drop(loaded_at)
         res = extract_run(
             seen,
             bronze_root,

@@ -24,3 +24,31 @@ def test_schedule_bounds_brute_force(spark):
         seen = [d for d, t in rows if t <= r["run_at"]]
         ids = [d for d in seen if d is not None]
         assert got[r["run_id"]] == (max(ids) if ids else None, len(seen))
+
+
+def test_replay_does_not_depend_on_session_time_zone(spark):
+    from martkit.operators.extract import replay_schedule
+    from martkit.plans.extracts import ExtractPipeline
+    from martkit.session import new_run_dir
+
+    # Two made-up sales, loaded one hour before and one hour after the only run.
+    ddl = (
+        "Branch_ID string, Dealer_ID string, Model_ID string, Revenue bigint, Units_Sold bigint, Date_ID string, "
+        "Day int, Month int, Year int, BranchName string, DealerName string, Product_Name string, loaded_at timestamp_ntz"
+    )
+    source = spark.createDataFrame(
+        [
+            ("B1", "D1", "M-1", 5, 1, "DT00001", 1, 1, 2020, "N", "D", "P", dt.datetime(2020, 1, 1, 9, 0)),
+            ("B1", "D1", "M-1", 5, 1, "DT00002", 1, 1, 2020, "N", "D", "P", dt.datetime(2020, 1, 1, 11, 0)),
+        ],
+        ddl,
+    )
+    runs = spark.createDataFrame([(1, dt.datetime(2020, 1, 1, 10, 0), True)], "run_id bigint, run_at timestamp_ntz, copy_ok boolean")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        pipe = ExtractPipeline(spark, new_run_dir(spark, "tz"))
+        (result,) = replay_schedule(spark, source, runs, pipe.bronze_root, pipe.control, column="Date_ID")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (result.rows_seen, result.batch_to, result.rows_landed) == (1, "DT00001", 1)
