@@ -28,13 +28,16 @@ def star_refresh(
     bronze: DataFrame,
     seeds: dict[str, DataFrame] | None = None,
     parallel_dimensions: bool = True,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
     """Refresh silver, the four dimensions and the fact; return the written tables.
 
     ``seeds`` stands in for tables the warehouse does not hold yet (stored
     state from elsewhere); without a seed a missing table is empty.  The
     four dimension refreshes are independent and run as concurrent Spark
-    jobs when ``parallel_dimensions`` is set.
+    jobs when ``parallel_dimensions`` is set.  With ``database`` every table
+    is also registered in the session catalog as ``database.<table>``,
+    pointing at its newest version, once all tables are written.
     """
     seeds = seeds or {}
     silver = warehouse.write(silver_build(bronze), "silver")
@@ -49,6 +52,9 @@ def star_refresh(
         dims = dict(refresh(spec) for spec in DIMENSIONS)
     target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=seeds.get("factsales"))
     fact = write_fact_upsert(warehouse, silver, dims, target)
+    if database:
+        for name in STAR_TABLES:
+            warehouse.register(name, database)
     return {"silver": silver, **dims, "factsales": fact}
 
 

@@ -24,3 +24,14 @@ def test_failed_fact_step_keeps_previous_versions(spark, odd_dir, monkeypatch):
     assert wh.read("factsales").count() == first["factsales"].count()
     # Dimensions were written before the fact, so their new versions are complete.
     assert len(wh.versions("dim_branch")) == 2
+
+
+def test_refresh_registers_catalog_tables(spark, odd_dir):
+    wh = Warehouse(spark, new_run_dir(spark, "star_catalog"))
+    bronze = source_as_bronze(spark, odd_dir)
+    star_module.star_refresh(wh, bronze, database="martkit_star_test")
+    first = spark.table("martkit_star_test.factsales").count()
+    star_module.star_refresh(wh, bronze, database="martkit_star_test")
+    # The catalog follows the newest version; a rerun on the same input changes nothing.
+    assert spark.table("martkit_star_test.factsales").count() == first
+    assert spark.table("martkit_star_test.dim_branch").count() == wh.read("dim_branch").count()
