@@ -113,20 +113,30 @@ def line_problem(fields: F.Column, line: F.Column) -> F.Column:
     )
 
 
+def keep_where(df: DataFrame, condition: F.Column, columns: list[F.Column]) -> DataFrame:
+    """``columns`` of the rows meeting ``condition``, evaluating each expression once per row.
+
+    A plain ``where`` over a computed column is pushed below the projection
+    that computes it, so an expensive expression (the field split) would run
+    in the filter and again in the projection.  Exploding a one-element
+    array, or NULL for rows to drop, keeps the rows without that duplication.
+    """
+    kept = F.when(condition, F.array(F.struct(*columns)))
+    return df.select(F.explode(kept).alias("__kept")).select("__kept.*")
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Data lines (``line_no > 1``) that a strict load rejects, with the reason.
 
     ``lines`` has ``feed_file``, ``line_no`` and ``line``; one output row per
     bad input row, so a line recorded twice is listed twice.
     """
-    # Split once; the reason refers to the fields many times.  The bad lines
-    # are kept by exploding a zero- or one-element array rather than by a
-    # filter, which the optimiser would push below the split and so repeat
-    # the split inside the filter for every field it checks.
+    # Split once; the reason refers to the fields many times.
     data = lines.where(F.col("line_no") > 1).select("feed_file", "line_no", "line", csv_fields(F.col("line")).alias("__f"))
     reason = line_problem(F.col("__f"), F.col("line"))
-    flagged = F.when(reason.isNotNull(), F.array(reason)).otherwise(F.array().cast("array<string>"))
-    return data.select("feed_file", "line_no", F.explode(flagged).alias("reason"), "line")
+    return keep_where(
+        data, reason.isNotNull(), [F.col("feed_file"), F.col("line_no"), reason.alias("reason"), F.col("line")]
+    )
 
 
 def _typed(fields: F.Column, header: F.Column) -> list[F.Column]:
@@ -159,12 +169,13 @@ def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("__path").alias("__hpath"), F.col("__fields").alias("__header")
     ).dropDuplicates(["__hpath"])
     data = parsed.where((F.col("line_no") > 1) & (strip_line_end(F.col("line")) != ""))
-    good = data.where(F.size("__fields") == FIELD_COUNT)
+    complete = F.size("__fields") == FIELD_COUNT
+    good = keep_where(data, complete, [F.col("__path"), F.col("__fields")])
     rows = good.join(headers, good["__path"] == headers["__hpath"], "inner").select(
         *_typed(F.col("__fields"), F.col("__header"))
     )
-    quarantine = data.where(F.size("__fields") != FIELD_COUNT).select(
-        "feed_file", "line_no", F.lit("field_count").alias("reason"), "line"
+    quarantine = keep_where(
+        data, ~complete, [F.col("feed_file"), F.col("line_no"), F.lit("field_count").alias("reason"), F.col("line")]
     )
     return rows, quarantine
 
