@@ -26,3 +26,22 @@ def test_report_plans_stay_in_the_jvm(spark, odd_dir):
 def test_units_report_aggregates_before_shuffle(spark, odd_dir):
     p = silver.units_report_job(spark, odd_dir)._jdf.queryExecution().sparkPlan().toString()
     assert p.count("HashAggregate") >= 2
+
+
+def test_feed_validation_splits_each_line_once(spark, odd_dir):
+    from martkit.plans.feed_checks import feed_validation_job
+
+    assert plan(feed_validation_job(spark, odd_dir)).count("regexp_extract_all") == 1
+
+
+def test_fact_upsert_copies_untouched_dates_without_shuffle(spark, odd_dir):
+    from martkit.operators.upsert import fact_upsert
+    from martkit.plans.facts import aggregate_to_grain, star_key_join
+    from martkit.plans.inputs import stored_dimensions, stored_fact
+    from martkit.plans.silver import silver_build
+    from martkit.schema import FACT_COLUMNS, FACT_KEYS
+
+    grains = aggregate_to_grain(star_key_join(silver_build(source_as_bronze(spark, odd_dir)), stored_dimensions(spark, odd_dir)))
+    merged = fact_upsert(stored_fact(spark, odd_dir).select(*FACT_COLUMNS), grains, FACT_KEYS, prune_on="dim_date_key")
+    p = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftAnti" in p and "BroadcastHashJoin" in p
