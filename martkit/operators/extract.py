@@ -70,8 +70,8 @@ def watermark_range(df: DataFrame, column: str, lo: str, hi: str) -> DataFrame:
     return df.where((c > F.lit(lo)) & (c <= F.lit(hi)))
 
 
-def high_watermark(df: DataFrame, column: str) -> Column:
-    """The greatest value of ``column`` (NULL when there is none), as an aggregate."""
+def high_watermark(column: str) -> Column:
+    """The greatest value of ``column`` in its order (NULL when there is none), as an aggregate."""
     return F.max(column)
 
 
@@ -117,6 +117,7 @@ class WatermarkStore:
         self.warehouse = warehouse
         self.initial = initial
         self._log: list[tuple] | None = None
+        self._pending = False
 
     def history(self) -> DataFrame:
         return self.warehouse.read(CONTROL_TABLE, schema=CONTROL_SCHEMA)
@@ -159,7 +160,7 @@ class WatermarkStore:
             self.flush()
 
     def flush(self) -> None:
-        if getattr(self, "_pending", False):
+        if self._pending:
             frame = self.warehouse.spark.createDataFrame(self._rows(), CONTROL_SCHEMA).coalesce(1)
             self.warehouse.write(frame, CONTROL_TABLE)
             self._pending = False
@@ -192,7 +193,7 @@ def extract_run(
     w = store.current()
     if bound is None:
         # Fix the upper bound before copying: rows inserted meanwhile wait for the next run.
-        stats = source.agg(high_watermark(source, column).alias("hi"), F.count(F.lit(1)).alias("seen")).first()
+        stats = source.agg(high_watermark(column).alias("hi"), F.count(F.lit(1)).alias("seen")).first()
         bound = (stats["hi"], int(stats["seen"]))
     hi, seen = bound
     landed = 0
@@ -209,7 +210,7 @@ def extract_run(
         new_w = hi
     result = RunResult(run_id, copy_ok, seen, w, hi, landed, new_w)
     # A run that leaves the watermark alone may wait to be logged with the next one.
-    store.record(result, flush=landed > 0 or not defer_noop_log)
+    store.record(result, flush=new_w != w or not defer_noop_log)
     return result
 
 
