@@ -52,3 +52,19 @@ def test_replay_does_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (result.rows_seen, result.batch_to, result.rows_landed) == (1, "DT00001", 1)
+
+
+def test_extract_and_late_rows_cover_the_source_once(spark, odd_dir):
+    from martkit.operators.compare import multiset_differs
+    from martkit.plans.extracts import ExtractPipeline, unlanded_rows
+    from martkit.plans.inputs import car_sales_source, extract_runs
+    from martkit.schema import SALES_COLUMNS
+    from martkit.session import new_run_dir
+
+    source = car_sales_source(spark, odd_dir)
+    pipe = ExtractPipeline(spark, new_run_dir(spark, "cover"))
+    pipe.replay(source, extract_runs(spark, odd_dir))
+    landed = pipe.bronze().select(*SALES_COLUMNS)
+    late = unlanded_rows(source.select(*SALES_COLUMNS, "loaded_at"), pipe.control.history(), extract_runs(spark, odd_dir))
+    both = landed.unionByName(late.select(*SALES_COLUMNS))
+    assert not multiset_differs(both, source.select(*SALES_COLUMNS))
