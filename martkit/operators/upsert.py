@@ -57,7 +57,13 @@ def scd1_upsert(
 MAX_BROADCAST_TOUCHED = 5_000_000
 
 
-def fact_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], prune_on: str | None = None) -> DataFrame:
+def fact_upsert(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    prune_on: str | None = None,
+    touched_bound: int | None = None,
+) -> DataFrame:
     """Replace the measures of every grain the source holds; keep other target rows.
 
     Grains match NULL-safely, and stored repeats of an untouched grain stay.
@@ -67,14 +73,17 @@ def fact_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], prune
     target: rows whose value the source never holds cannot match, so they
     pass straight through without being shuffled, and only the touched
     part of the target is merged.  The touched values are broadcast when
-    their count is within ``MAX_BROADCAST_TOUCHED``.
+    their count is within ``MAX_BROADCAST_TOUCHED``; ``touched_bound`` is a
+    known upper bound on that count (such as the size of the dimension the
+    column points into), which saves counting them.
     """
     if prune_on is None:
         return scd1_upsert(target, source, keys, null_safe=True)
     if prune_on not in keys:
         raise ValueError(f"{prune_on} is not a grain column")
     touched = source.select(F.col(prune_on).alias("__touched")).distinct()
-    if touched.count() <= MAX_BROADCAST_TOUCHED:
+    bound = touched_bound if touched_bound is not None else touched.count()
+    if bound <= MAX_BROADCAST_TOUCHED:
         touched = F.broadcast(touched)
     on = target[prune_on].eqNullSafe(touched["__touched"])
     hit = target.join(touched, on, "left_semi")

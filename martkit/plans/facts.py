@@ -77,7 +77,10 @@ def write_fact_upsert(warehouse: Warehouse, silver: DataFrame, dims: dict[str, D
     """
     grains = aggregate_to_grain(star_key_join(silver, dims)).persist()
     try:
-        merged = fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS, prune_on="dim_date_key")
+        # Touched date keys are date members or NULL: at most the dimension's rows plus one.
+        dates = warehouse.row_counts.get(DIM_DATE.name)
+        bound = None if dates is None else dates + 1
+        merged = fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS, prune_on="dim_date_key", touched_bound=bound)
         return warehouse.write(merged, "factsales")
     finally:
         grains.unpersist()
