@@ -105,3 +105,17 @@ UNION ALL SELECT 'factsales', CAST(COUNT(*) AS BIGINT) FROM ({FACT_BUILD_UPSERT_
 STAR_REFRESH_SQL = _STAR_COUNTS
 
 STAR_REFRESH_RERUN_SQL = f"SELECT table_name, row_count, false AS changed FROM ({_STAR_COUNTS}) c"
+
+GOLD_KEY_INTEGRITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{label}' AS dimension,
+       CAST(COUNT(*) FILTER (WHERE f.{key} IS NULL) AS BIGINT) AS null_keys,
+       CAST(COUNT(*) FILTER (WHERE f.{key} IS NOT NULL
+                             AND f.{key} NOT IN (SELECT {key} FROM ({dim_sql}) d)) AS BIGINT) AS orphan_keys
+FROM ({FACT_BUILD_UPSERT_SQL}) f"""
+    for label, key, dim_sql in (
+        ("branch", "dim_branch_key", DIM_BRANCH_INCREMENTAL_SQL),
+        ("dealer", "dim_dealer_key", DIM_DEALER_INCREMENTAL_SQL),
+        ("model", "dim_model_key", DIM_MODEL_INCREMENTAL_SQL),
+        ("date", "dim_date_key", DIM_DATE_INCREMENTAL_SQL),
+    )
+)

@@ -10,13 +10,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.operators.compare import multiset_differs
 from martkit.plans.dimensions import refresh_dimension
 from martkit.plans.facts import write_fact_upsert
 from martkit.plans.inputs import source_as_bronze, stored_dimensions, stored_fact
 from martkit.plans.silver import silver_build
-from martkit.schema import DIMENSIONS, FACT_SCHEMA
+from martkit.schema import DIMENSION_LABELS, DIMENSIONS, FACT_SCHEMA
 from martkit.session import new_run_dir
 from martkit.sources.tables import Warehouse
 
@@ -91,3 +92,37 @@ def star_refresh_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
             pool.map(lambda name: (name, rerun.row_counts[name], multiset_differs(first[name], second[name])), STAR_TABLES)
         )
     return spark.createDataFrame(rows, "table_name string, row_count bigint, changed boolean")
+
+
+def gold_key_integrity(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per fact key column: rows with a NULL key and rows whose key names no dimension member.
+
+    The fact is counted per key value first, so each dimension join sees one
+    row per distinct key.
+    """
+    parts = []
+    for spec in DIMENSIONS:
+        key = spec.surrogate_key
+        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        members = dims[spec.name].select(F.col(key).alias("__k")).distinct()
+        joined = per_key.join(members, per_key[key] == members["__k"], "left")
+        parts.append(
+            joined.agg(
+                F.lit(DIMENSION_LABELS[spec.name]).alias("dimension"),
+                F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("null_keys"),
+                F.coalesce(
+                    F.sum(F.when(F.col(key).isNotNull() & F.col("__k").isNull(), F.col("__n"))), F.lit(0)
+                ).cast("long").alias("orphan_keys"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def gold_key_integrity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the star over the stored gold tables, then check the refreshed fact's keys."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "integrity"))
+    tables = star_refresh(warehouse, source_as_bronze(spark, data_dir), _seeds(spark, data_dir))
+    return gold_key_integrity(tables["factsales"], {spec.name: tables[spec.name] for spec in DIMENSIONS})

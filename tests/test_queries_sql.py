@@ -29,6 +29,7 @@ CASES = [
     (facts.fact_build_upsert_job, mart_sql.FACT_BUILD_UPSERT_SQL),
     (star.star_refresh_job, extracts_sql.STAR_REFRESH_SQL),
     (star.star_refresh_rerun_job, extracts_sql.STAR_REFRESH_RERUN_SQL),
+    (star.gold_key_integrity_job, extracts_sql.GOLD_KEY_INTEGRITY_SQL),
     (extracts.incremental_extract_job, extracts_sql.INCREMENTAL_EXTRACT_SQL),
     (extracts.watermark_history_job, extracts_sql.WATERMARK_HISTORY_SQL),
     (extracts.extract_restart_job, extracts_sql.EXTRACT_RESTART_SQL),
