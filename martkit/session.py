@@ -27,16 +27,16 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables and checkpoints go there, so every executor can
-    read what another one wrote.  In local mode an unset folder is replaced
-    by a fresh temporary one; on a cluster it must be configured.
+    read what another one wrote.  When the setting is absent the context's
+    checkpoint folder is used; in local mode an unset one is replaced by a
+    fresh temporary folder, while on a cluster it must be configured.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="martkit-")
-        spark.conf.set("spark.checkpoint.dir", folder)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")
