@@ -133,26 +133,44 @@ def dim_date_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _incremental_job(spark, data_dir, DIM_DATE)
 
 
+def new_members_report(silver: DataFrame, stored: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Members in silver that ``stored`` does not hold yet, with their latest name and row count."""
+    bk = spec.business_key
+    fresh = new_members(latest_members(silver, spec), stored, bk)
+    counts = silver.where(F.col(bk).isNotNull()).groupBy(bk).agg(F.count(F.lit(1)).alias("rows"))
+    return fresh.join(counts, bk, "inner").select(bk, *spec.attributes, "rows")
+
+
+def name_drift_report(silver: DataFrame, stored: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Stored rows whose name attribute a Type 1 refresh would overwrite, old and new."""
+    (name,) = spec.attributes
+    drift = attribute_drift(stored, latest_members(silver, spec), spec)
+    return drift.select(
+        spec.surrogate_key,
+        spec.business_key,
+        F.col(f"stored_{name}").alias("stored_name"),
+        F.col(f"incoming_{name}").alias("incoming_name"),
+    )
+
+
 def new_members_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branches in silver that the stored branch dimension does not hold yet, with their row counts."""
-    silver = _silver(spark, data_dir)
-    stored = stored_dimension(spark, data_dir, DIM_BRANCH)
-    fresh = new_members(latest_members(silver, DIM_BRANCH), stored, "Branch_ID")
-    counts = silver.where(F.col("Branch_ID").isNotNull()).groupBy("Branch_ID").agg(F.count(F.lit(1)).alias("rows"))
-    return fresh.join(counts, "Branch_ID", "inner").select("Branch_ID", "BranchName", "rows")
+    return new_members_report(_silver(spark, data_dir), stored_dimension(spark, data_dir, DIM_BRANCH), DIM_BRANCH)
+
+
+def new_members_dealer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dealers in silver that the stored dealer dimension does not hold yet, with their row counts."""
+    return new_members_report(_silver(spark, data_dir), stored_dimension(spark, data_dir, DIM_DEALER), DIM_DEALER)
 
 
 def dimension_drift_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored branch rows whose name a Type 1 refresh would overwrite."""
-    silver = _silver(spark, data_dir)
-    stored = stored_dimension(spark, data_dir, DIM_BRANCH)
-    drift = attribute_drift(stored, latest_members(silver, DIM_BRANCH), DIM_BRANCH)
-    return drift.select(
-        "dim_branch_key",
-        "Branch_ID",
-        F.col("stored_BranchName").alias("stored_name"),
-        F.col("incoming_BranchName").alias("incoming_name"),
-    )
+    return name_drift_report(_silver(spark, data_dir), stored_dimension(spark, data_dir, DIM_BRANCH), DIM_BRANCH)
+
+
+def dimension_drift_dealer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored dealer rows whose name a Type 1 refresh would overwrite."""
+    return name_drift_report(_silver(spark, data_dir), stored_dimension(spark, data_dir, DIM_DEALER), DIM_DEALER)
 
 
 def next_key_per_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:

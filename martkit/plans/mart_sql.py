@@ -92,21 +92,32 @@ DIM_DEALER_INCREMENTAL_SQL = dimension_incremental_sql(DIM_DEALER)
 DIM_MODEL_INCREMENTAL_SQL = dimension_incremental_sql(DIM_MODEL)
 DIM_DATE_INCREMENTAL_SQL = dimension_incremental_sql(DIM_DATE)
 
-NEW_MEMBERS_BRANCH_SQL = f"""
-WITH m AS ({_members_sql(DIM_BRANCH)}),
-     c AS (SELECT Branch_ID, COUNT(*) AS n FROM car_sales_source WHERE Branch_ID IS NOT NULL GROUP BY Branch_ID)
-SELECT m.Branch_ID, m.BranchName, CAST(c.n AS BIGINT) AS "rows"
-FROM m JOIN c ON m.Branch_ID = c.Branch_ID
-WHERE NOT EXISTS (SELECT 1 FROM stored_dim_branch s WHERE s.Branch_ID = m.Branch_ID)
+def new_members_sql(spec: DimensionSpec) -> str:
+    bk, (name,) = spec.business_key, spec.attributes
+    return f"""
+WITH m AS ({_members_sql(spec)}),
+     c AS (SELECT {bk}, COUNT(*) AS n FROM car_sales_source WHERE {bk} IS NOT NULL GROUP BY {bk})
+SELECT m.{bk}, m.{name}, CAST(c.n AS BIGINT) AS "rows"
+FROM m JOIN c ON m.{bk} = c.{bk}
+WHERE NOT EXISTS (SELECT 1 FROM stored_{spec.name} s WHERE s.{bk} = m.{bk})
 """
 
-DIMENSION_DRIFT_BRANCH_SQL = f"""
-WITH m AS ({_members_sql(DIM_BRANCH)})
-SELECT s.dim_branch_key, s.Branch_ID, s.BranchName AS stored_name, m.BranchName AS incoming_name
-FROM stored_dim_branch s JOIN m ON s.Branch_ID = m.Branch_ID
-WHERE s.BranchName IS DISTINCT FROM m.BranchName
+
+def name_drift_sql(spec: DimensionSpec) -> str:
+    bk, (name,) = spec.business_key, spec.attributes
+    return f"""
+WITH m AS ({_members_sql(spec)})
+SELECT s.{spec.surrogate_key}, s.{bk}, s.{name} AS stored_name, m.{name} AS incoming_name
+FROM stored_{spec.name} s JOIN m ON s.{bk} = m.{bk}
+WHERE s.{name} IS DISTINCT FROM m.{name}
 """
 
+
+NEW_MEMBERS_BRANCH_SQL = new_members_sql(DIM_BRANCH)
+NEW_MEMBERS_DEALER_SQL = new_members_sql(DIM_DEALER)
+DIMENSION_DRIFT_BRANCH_SQL = name_drift_sql(DIM_BRANCH)
+DIMENSION_DRIFT_DEALER_SQL = name_drift_sql(DIM_DEALER)
+
 NEXT_KEY_PER_DIMENSION_SQL = """
 SELECT 'branch' AS dimension, CAST(MAX(dim_branch_key) AS BIGINT) AS max_key,
        CAST(COALESCE(MAX(dim_branch_key) + 1, 1) AS BIGINT) AS next_key FROM stored_dim_branch

@@ -23,6 +23,8 @@ CASES = [
     (dimensions.dim_date_incremental_job, mart_sql.DIM_DATE_INCREMENTAL_SQL),
     (dimensions.new_members_branch_job, mart_sql.NEW_MEMBERS_BRANCH_SQL),
     (dimensions.dimension_drift_branch_job, mart_sql.DIMENSION_DRIFT_BRANCH_SQL),
+    (dimensions.new_members_dealer_job, mart_sql.NEW_MEMBERS_DEALER_SQL),
+    (dimensions.dimension_drift_dealer_job, mart_sql.DIMENSION_DRIFT_DEALER_SQL),
     (dimensions.next_key_per_dimension_job, mart_sql.NEXT_KEY_PER_DIMENSION_SQL),
     (facts.key_lookup_branch_job, mart_sql.KEY_LOOKUP_BRANCH_SQL),
     (facts.fact_build_overwrite_job, mart_sql.FACT_BUILD_OVERWRITE_SQL),
