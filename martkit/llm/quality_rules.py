@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from martkit.llm.common import save, text_bytes
+from martkit.llm.common import save, text_bytes, text_udf
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -52,13 +52,14 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-@F.arrow_udf(MEASURE_TYPE)
-def text_measures(texts: pa.Array) -> pa.Array:
-    rows = [measure(text.as_py()) for text in texts]
-    columns = zip(*rows) if rows else [[] for _ in MEASURES]
+def _measures(texts: list[str | None]) -> pa.Array:
+    columns = zip(*map(measure, texts))
     return pa.StructArray.from_arrays([pa.array(list(c), pa.int64()) for c in columns], list(MEASURES))
 
 
+text_measures = text_udf(_measures, MEASURE_TYPE)
+
+
 def base_failed(measures: Column, min_words: int = 10, max_repeat_pct: int = 20) -> Column:
     """True if a text is too short or mostly repeats its own five-word windows."""
     n = measures["n_words"]

@@ -15,8 +15,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from martkit.llm.common import save, text_bytes
+from martkit.llm.common import save, text_bytes, text_udf
 from martkit.llm.components import connected_components
 
 SEED = 42
@@ -44,11 +45,10 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 def simhash(text: str | Column, shingle: int = 4) -> Column:
     """Fingerprint column as a signed long with the same 64 bits."""
 
-    @F.arrow_udf("bigint")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(t.as_py(), shingle) for t in texts], dtype=np.uint64).view(np.int64))
+    def fingerprints(texts: list[str | None]) -> pa.Array:
+        return pa.array(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return fingerprints(text)
+    return text_udf(fingerprints, LongType())(text)
 
 
 def _ball(segment: Column) -> Column:
