@@ -60,7 +60,8 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     """Pairs (u, v), u < v, of distinct fingerprints that differ in at most max_distance (up to 4) bits.
 
     First segments meet if both sides look one bit around their own, which
-    covers two bits; for second segments only one side looks around.
+    covers two bits; for second segments only one side looks around.  Of the keys
+    under which a pair meets only one counts, so every pair comes once.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("two segments cover distances from 0 to 4 bits")
@@ -69,9 +70,13 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     table = first.unionByName(fingerprints.select("fp", F.lit(1).alias("segment"), low.alias("key")))
     probes = first.unionByName(fingerprints.select("fp", F.lit(1).alias("segment"), _ball(low).alias("key")))
     a, b = probes.withColumnRenamed("fp", "u"), table.withColumnRenamed("fp", "v")
-    near = (F.col("u") != F.col("v")) & (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_distance)
-    pairs = a.join(b, ["segment", "key"]).where(near)
-    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    both = F.col("u").bitwiseXOR(F.col("v"))
+    near = (F.col("u") < F.col("v")) & (F.bit_count(both) <= max_distance)
+    first_u, first_both = F.shiftrightunsigned("u", 32), F.shiftrightunsigned(both, 32)
+    # Two first segments one or two bits apart meet under two keys, equal ones under all.
+    one_key = F.when(first_both == 0, F.col("key") == first_u).otherwise(F.col("key") < F.col("key").bitwiseXOR(first_both))
+    once = F.when(F.col("segment") == 0, one_key).otherwise(F.bit_count(first_both) > 2)
+    return a.join(b, ["segment", "key"]).where(near & once).select("u", "v")
 
 
 def near_duplicate_groups(fingerprints: DataFrame, doc_id: str = "doc_id", max_distance: int = MAX_DISTANCE) -> DataFrame:
