@@ -6,7 +6,7 @@ of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.common import save
@@ -33,13 +33,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     A cut may fall inside a character; what is left of it becomes a replacement mark.
     """
     cut = remove_repeated_passages(docs).where(F.col("removed").isNull() | (F.octet_length("kept") > 0))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
-    return _with_text(cut, text, docs.columns)
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
+    return _measured(cut.select(*(text.alias(name) if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns)))
 
 
 def mask_personal_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    return _with_text(mask_personal_data(docs), F.col("text"), docs.columns)
+    return _measured(mask_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,10 +47,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing_report(docs, tokenizer_file("word_bpe_49k.json"))
 
 
-def _with_text(docs: DataFrame, text: Column, names: list[str]) -> DataFrame:
-    """The given columns with a new text and its length."""
-    docs = docs.withColumn("text", text)
-    return docs.select(*(F.length("text").cast("bigint").alias(name) if name == "n_chars" else F.col(name) for name in names))
+def _measured(docs: DataFrame) -> DataFrame:
+    """The same documents with the length of their text as it is now."""
+    return docs.withColumns({"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {})
 
 
 STAGES = [

@@ -4,7 +4,7 @@ Each text is cut by the split pattern; every distinct piece that a worker has
 not met yet becomes token rows in an in-process DuckDB table.  A recursive query
 joins neighbouring tokens with the merge table and contracts the pair of least
 rank in each piece, from the left, until no piece has a known pair.  Ordered
-aggregation then gives the ids of a piece and, through the vocabulary, its bytes.
+aggregation gives the ids of each piece.  Decoding looks the ids of a text up in order.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from martkit.llm.common import text_udf
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_KNOWN = 700_000  # texts' words and pieces a worker remembers between batches
+MAX_KNOWN = 400_000  # texts' words and pieces a worker remembers between batches
 MAX_STATE_ROWS = 4_000_000  # token rows one recursive query may gather before it hands over
 
 # One recursive query; {contract} says how a step turns `tokens` into the next state.
@@ -79,8 +79,7 @@ EVERYWHERE = CONTRACTIONS.format(contract="""
 LONG_PIECE = 128
 
 COLLECT = """
-SELECT list(id ORDER BY pos) AS ids, list(bytes ORDER BY pos) AS bytes
-FROM settled JOIN vocabulary USING (id) GROUP BY piece ORDER BY piece
+SELECT list(id ORDER BY pos) AS ids FROM settled GROUP BY piece ORDER BY piece
 """
 
 
@@ -97,25 +96,25 @@ class PieceEncoder:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.split = regex.compile(PATTERN).findall
         self.odd_blanks = re.compile(r"\s(?:\s|$)|^\s").search
-        self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.pieces: dict[str, tuple[bytes, bytes]] = {}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         pairs = [
             (ranks[token[:cut]] << 20 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("merges", {"pair": np.array([p for p, _ in pairs], np.int64), "merged": np.array([m for _, m in pairs], np.int32)})
-        self._table("vocabulary", {"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
 
     def _table(self, name: str, columns: dict) -> None:
         self.db.register("incoming", pa.table(columns))
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
-    def merge(self, pieces: list[bytes], query: str = LEFTMOST) -> list[tuple[bytes, bytes]]:
-        """(ids as little-endian 32-bit integers, decoded bytes) of every piece; pieces aren't empty."""
+    def merge(self, pieces: list[bytes], query: str = LEFTMOST) -> list[bytes]:
+        """Ids of every piece as little-endian 32-bit integers; pieces aren't empty."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         nxt = np.arange(1, lengths.sum() + 1, dtype=np.int32)
         state = pa.table({
@@ -134,14 +133,9 @@ class PieceEncoder:
             settled.append(reached.filter(pc.invert(unsettled)).select(["piece", "pos", "id"]))
             state = reached.filter(unsettled).drop_columns(["step"])
         self.db.register("settled", pa.concat_tables(settled))
-        found = self.db.sql(COLLECT).to_arrow_table().combine_chunks()
-        ids, tokens = found["ids"].chunk(0), found["bytes"].chunk(0)
-        ends = ids.offsets.to_pylist()
-        packed = ids.values.to_numpy().astype("<u4").tobytes()
-        # The tokens of a piece lie side by side, so its bytes are one slice.
-        cuts = np.concatenate([[0], np.cumsum(pc.binary_length(tokens.values).to_numpy())])[ends].tolist()
-        data = b"".join(tokens.values.to_pylist())
-        return [(packed[4 * a : 4 * b], data[c:d]) for a, b, c, d in zip(ends, ends[1:], cuts, cuts[1:])]
+        ids = self.db.sql(COLLECT).to_arrow_table().combine_chunks()["ids"].chunk(0)
+        packed, ends = ids.values.to_numpy().astype("<u4").tobytes(), ids.offsets.to_pylist()
+        return [packed[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]
 
     def learn(self, pieces: set[str]) -> None:
         """Encode the pieces that aren't known; a piece that is a token needs no merge."""
@@ -152,7 +146,7 @@ class PieceEncoder:
             if rank is None:
                 (short if len(data) <= LONG_PIECE else long).append((piece, data))
             else:
-                self.pieces[piece] = (rank.to_bytes(4, "little"), data)
+                self.pieces[piece] = rank.to_bytes(4, "little")
         for query, new in ((LEFTMOST, short), (EVERYWHERE, long)):
             for at in range(0, len(new), 50_000):
                 part = new[at : at + 50_000]
@@ -166,7 +160,7 @@ class PieceEncoder:
         starts = [i for i, piece in enumerate(pieces) if piece[0] == " "]
         found = list(map(self.pieces.__getitem__, pieces))
         for word, a, b in zip(new, starts, [*starts[1:], len(pieces)]):
-            self.words[word] = found[a] if b == a + 1 else tuple(map(b"".join, zip(*found[a:b])))
+            self.words[word] = found[a] if b == a + 1 else b"".join(found[a:b])
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """(ids, decoded bytes) of every text.
@@ -186,10 +180,14 @@ class PieceEncoder:
         self.learn(set().union(*(start for start, _ in cuts)))
         result = []
         for start, rest in cuts:
-            found = [*map(self.pieces.__getitem__, start), *map(self.words.__getitem__, rest)]
-            result.append(tuple(map(b"".join, zip(*found))) if found else (b"", b""))
+            ids = b"".join([*map(self.pieces.__getitem__, start), *map(self.words.__getitem__, rest)])
+            result.append((ids, self.decode(ids)))
         return result
 
+    def decode(self, ids: bytes) -> bytes:
+        """Bytes that packed ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
     def forget(self) -> None:
         """Keep the older half of what is known once it exceeds its bound: frequent words come early."""
         for name in ("words", "pieces"):

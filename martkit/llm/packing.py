@@ -80,8 +80,9 @@ class WordTokenizer:
             if len(known) > MAX_KNOWN:
                 known.clear()
                 self.parts.clear()
-            for word in set(words) - known.keys():
-                known[word] = self.word(word)
+            for word in words:
+                if word not in known:
+                    known[word] = self.word(word)
             return b"".join(map(known.__getitem__, words))
 
 

@@ -148,54 +148,55 @@ def train_span_classifiers(texts: DataFrame, text: str = "text") -> dict[str, Sp
 
 
 def find_personal_data(texts: DataFrame, classifiers: dict[str, SpanClassifier], text: str = "text") -> DataFrame:
-    """Add ``spans``: an array of (kind, start, end) in code points, ends exclusive, by kind and then start.
+    """(doc, spans): each row as a struct, and its (kind, start, end) in code points, ends exclusive, by kind and then start.
 
     Fixed-rule spans always stay; added ones never overlap them.  A missing text has no span.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    found = texts.withColumn("_found", F.struct(*(spans.alias(kind) for kind, spans in (base_spans(content) | candidates(content)).items())))
+    kinds = base_spans(content) | candidates(content)
+    found = texts.select(F.struct("*").alias("doc"), F.struct(*(spans.alias(kind) for kind, spans in kinds.items())).alias("found"))
 
     def placed(kind: str) -> Column:
         return F.transform(
-            F.col("_found")[kind],
+            F.col("found")[kind],
             lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), (s["start"] + F.length(s["value"])).alias("end"), s["value"].alias("value"), s["before"].alias("before")),
         )
 
-    found = found.withColumn("_base", F.concat(*map(placed, BASE_KINDS)))
+    found = found.withColumn("base", F.concat(*map(placed, BASE_KINDS)))
 
     def added(kind: str) -> Column:
         def is_free(s: Column) -> Column:
-            return ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+            return ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
 
         return F.filter(placed(kind), lambda s: classifiers[kind].accepts(s) & is_free(s))
 
-    spans = F.concat("_base", *map(added, ADDED_KINDS))
+    spans = F.concat("base", *map(added, ADDED_KINDS))
     spans = F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.withColumn("spans", spans).drop("_found", "_base")
+    return found.select("doc", spans.alias("spans"))
 
 
 def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace every span by its kind in angle brackets; documents without one stay as they are."""
-    names = documents.columns
+    content = F.col("doc")[text]
     found = find_personal_data(documents, train_span_classifiers(documents.select(text), text), text)
     in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def mask(state: Column, span: Column) -> Column:
         """Text up to the span, then its mark; a span inside the one before leaves no mark of its own."""
-        between = F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"])
+        between = F.substring(content, state["at"] + 1, span["start"] - state["at"])
         mark = F.when(span["start"] >= state["at"], F.concat(between, F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], mark).alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(in_order, start, mask, lambda s: F.concat(s["text"], F.substring(F.col(text), s["at"] + 1, 2147483647)))
-    masked = F.when(F.size("spans") > 0, masked).otherwise(F.col(text))
-    return found.select(*((masked.alias(name) if name == text else F.col(name)) for name in names))
+    masked = F.aggregate(in_order, start, mask, lambda s: F.concat(s["text"], F.substring(content, s["at"] + 1, 2147483647)))
+    masked = F.when(F.size("spans") > 0, masked).otherwise(content)
+    return found.select(*((masked if name == text else F.col("doc")[name]).alias(name) for name in documents.columns))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of fixed-rule spans, a digest of them, and all spans of every document."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    found = find_personal_data(documents, train_span_classifiers(documents)).drop("text")
+    found = find_personal_data(documents, train_span_classifiers(documents))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -204,7 +205,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
 
     return found.select(
-        "doc_id",
+        "doc.doc_id",
         *(of_kind(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),

@@ -115,10 +115,9 @@ def quality_rules(documents: DataFrame, text: str = "text", host: str = "source"
     repeated rows count and stay once each; an empty table gives an empty table.
     """
     failed = documents.select(F.col(host).alias("host"), rules_failed(text_measures(text)).alias("failed"))
-    hosts = host_rates(failed, "host", "failed").withColumnRenamed("host", host)
-    names = documents.columns
-    judged = with_host_verdicts(documents.where(~rules_failed(text_measures(text))), hosts, host, max_host_rate)
-    return judged.where(~F.col("host_rejected")).select(*names)
+    passed = documents.where(~rules_failed(text_measures(text))).select(F.struct("*").alias("doc"), F.col(host).alias("host"))
+    judged = with_host_verdicts(passed, host_rates(failed, "host", "failed"), "host", max_host_rate)
+    return judged.where(~F.col("host_rejected")).select("doc.*")
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,13 +212,13 @@ def repeated_spans(documents: DataFrame, text: str = "text", length: int = LENGT
 
 
 def remove_repeated_passages(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """Add ``kept``, the bytes that remain of each text, and ``removed``, the spans that went (NULL if none).
+    """(doc, kept, removed): each row as a struct, the bytes that remain of its text, and the spans that went (NULL if none).
 
     A missing text counts as empty; every row is judged on the texts as they came in.
     """
-    spans = save(repeated_spans(documents, text, length), "repeated-spans").select(F.col("key").alias("_key"), F.col("spans").alias("removed"))
-    marked = documents.withColumn("_text_key", text_key(text)).join(spans, F.col("_text_key") == F.col("_key"), "left")
-    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    spans = save(repeated_spans(documents, text, length), "repeated-spans").withColumnRenamed("spans", "removed")
+    marked = documents.select(F.struct("*").alias("doc"), text_key(text).alias("key")).join(spans, "key", "left")
+    data = F.coalesce(F.col("doc")[text], F.lit("")).cast("binary")
 
     def keep(state: Column, span: Column) -> Column:
         between = F.substring(data, state["at"] + 1, span["start"] - state["at"])
@@ -226,7 +226,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", length: i
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").cast("binary").alias("kept"))
     rest = F.aggregate("removed", start, keep, lambda s: F.concat(s["kept"], F.substring(data, s["at"] + 1, F.lit(2147483647))))
-    return marked.withColumn("kept", F.when(F.col("removed").isNull(), data).otherwise(rest)).drop("_key", "_text_key")
+    return marked.select("doc", F.when(F.col("removed").isNull(), data).otherwise(rest).alias("kept"), "removed")
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,8 +236,8 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     n_spans = F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed"))
     return cut.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "doc.doc_id",
+        F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         F.coalesce(n_removed, F.lit(0).cast("bigint")).alias("n_removed"),
         n_spans.cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
