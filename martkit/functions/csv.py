@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 # One field after its leading comma: a quoted field with doubled quotes
 # inside, or any run of characters without a comma.  The line gets one extra
 # comma in front, so every match consumes a comma and an empty field at
-# the start of the line is not skipped.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# the start of the line is not skipped.  Possessive repeats keep long quoted
+# fields from exhausting the stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return, which belongs to the line end."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:
@@ -31,7 +32,7 @@ def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     body = F.substring(field, F.lit(2), F.length(field) - 2)
     value = F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(field)
-    return F.when(F.length(field) == 0, F.lit(None).cast("string")).otherwise(value)
+    return F.when(F.length(value) > 0, value)
 
 
 def csv_fields(line: Column) -> Column:

@@ -290,7 +290,6 @@ def replay_schedule(
     column: str = WATERMARK_COLUMN,
     loaded_at: str = "loaded_at",
     interrupt_first_landing: bool = False,
-    max_runs: int = 100_000,
     on_landed=None,
 ) -> list[RunResult]:
     """Run every scheduled extract in ``run_id`` order; each sees rows loaded by its ``run_at``.
@@ -299,9 +298,6 @@ def replay_schedule(
     where a stopped one left off.  ``on_landed(result)`` is called after
     each run that landed rows.
     """
-    n = runs.count()
-    if n > max_runs:
-        raise ValueError(f"schedule of {n} runs exceeds {max_runs}; replay it in parts")
     # The schedule is a small control table: one row per run.
     schedule = runs.select("run_id", "run_at", "copy_ok").orderBy("run_id").collect()
     done = store.recorded_runs()

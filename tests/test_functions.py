@@ -41,6 +41,8 @@ def test_csv_fields_rfc4180(spark):
         '"say ""hi""",b\r',
         'a',
         '"",b',
+        '"' + "x," * 50_000 + '",b',
+        '"' + '""' * 10_000 + '",b\r\r',
     ]
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     got = [r[0] for r in df.select(csv_fields(F.col("line"))).collect()]
@@ -48,4 +50,6 @@ def test_csv_fields_rfc4180(spark):
     assert got[1] == [None, "D2", None, None]
     assert got[2] == ['say "hi"', "b"]
     assert got[3] == ["a"]
-    assert got[4] == ["", "b"]
+    assert got[4] == [None, "b"]
+    assert got[5] == ["x," * 50_000, "b"]
+    assert got[6] == ['"' * 10_000, "b\r"]
