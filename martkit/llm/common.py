@@ -39,7 +39,7 @@ def held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
     """Cut a column of texts into runs of about max_bytes; a longer text is a run of its own or ends one."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     runs = np.cumsum(sizes) // max_bytes

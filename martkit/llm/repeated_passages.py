@@ -117,7 +117,7 @@ def _strings_compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
         return pa.RecordBatch.from_arrays(columns, ["text_no", "start", "end"])
 
     held = None
-    for batch in batches:
+    for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
         rows = pa.Table.from_batches([batch])
         rows = pa.concat_tables([held, rows]) if held is not None else rows
         anchors = rows["anchor"].to_numpy()
