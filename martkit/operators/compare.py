@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 def multiset_differs(a: DataFrame, b: DataFrame) -> bool:
     """True when ``a`` and ``b`` differ as multisets of rows (NULL equal to NULL).
 
-    Each side is first counted per distinct row (partial aggregation
-    collapses repeats map-side), then the counts are matched with a
-    NULL-safe full outer join.  No group is ever expanded into its copies.
+    Rows of ``a`` count +1 and rows of ``b`` count -1; the sum of every
+    distinct row must be zero.  One shuffle, with repeats combined before it.
     """
     cols = a.columns
     if sorted(cols) != sorted(b.columns):
         return True
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("__na"))
-    cb = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__nb"))
-    cb = cb.select(*[F.col(c).alias(f"__b_{c}") for c in cols], "__nb")
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"__b_{c}"))
-    diff = ca.join(cb, cond, "full_outer").where(~F.col("__na").eqNullSafe(F.col("__nb")))
+    both = a.withColumn("__n", F.lit(1)).unionByName(b.withColumn("__n", F.lit(-1)))
+    diff = both.groupBy(*cols).agg(F.sum("__n").alias("__n")).where(F.col("__n") != 0)
     return len(diff.limit(1).collect()) > 0

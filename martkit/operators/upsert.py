@@ -63,11 +63,13 @@ def fact_upsert(
     keys: Sequence[str],
     prune_on: str | None = None,
     touched_bound: int | None = None,
+    check_unique: bool = True,
 ) -> DataFrame:
     """Replace the measures of every grain the source holds; keep other target rows.
 
     Grains match NULL-safely, and stored repeats of an untouched grain stay.
-    The source must hold one row per grain (see ``aggregate_to_grain``).
+    A source that holds a grain twice raises ``DuplicateSourceKeys``; callers
+    that have just summed to the grain can skip that check.
 
     ``prune_on`` names a grain column (such as the date key) that splits the
     target: rows whose value the source never holds cannot match, so they
@@ -77,6 +79,8 @@ def fact_upsert(
     known upper bound on that count (such as the size of the dimension the
     column points into), which saves counting them.
     """
+    if check_unique:
+        assert_unique_keys(source, keys)
     if prune_on is None:
         return scd1_upsert(target, source, keys, null_safe=True)
     if prune_on not in keys:

@@ -16,9 +16,10 @@ from martkit.operators.extract import (
     read_bronze,
     replay_schedule,
 )
+from martkit.operators.splits import split_plan
 from martkit.plans.inputs import car_sales_source, extract_runs
 from martkit.plans.star import star_refresh
-from martkit.schema import DIMENSIONS, SALES_COLUMNS
+from martkit.schema import DIMENSIONS, INITIAL_WATERMARK, SALES_COLUMNS, WATERMARK_COLUMN
 from martkit.session import new_run_dir
 from martkit.sources.tables import Warehouse
 
@@ -168,6 +169,11 @@ def incremental_star_replay_job(spark: SparkSession, data_dir: str) -> DataFrame
     return fact.select("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", "Revenue", "Units_Sold", "RevenuePerUnit")
 
 
+def extract_split_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen Date_ID ranges of nearly equal size for a parallel extract of the whole source."""
+    return split_plan(car_sales_source(spark, data_dir), WATERMARK_COLUMN, INITIAL_WATERMARK, 16)
+
+
 def bronze_file_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data file the scheduled extract landed: its batch, name, size and rows."""
     pipe = _replayed(spark, data_dir, "files")

@@ -119,3 +119,12 @@ FROM ({FACT_BUILD_UPSERT_SQL}) f"""
         ("date", "dim_date_key", DIM_DATE_INCREMENTAL_SQL),
     )
 )
+
+EXTRACT_SPLIT_PLAN_SQL = """
+WITH counts AS (SELECT Date_ID, count(*) AS n FROM car_sales_source WHERE Date_ID > 'DT00000' GROUP BY 1),
+placed AS (SELECT Date_ID, n, sum(n) OVER (ORDER BY Date_ID) AS up_to, sum(n) OVER () AS total FROM counts),
+shares AS (SELECT (16 * up_to + total - 1) // total AS share, max(Date_ID) AS hi, sum(n) AS row_count FROM placed GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY share) AS INTEGER) AS range_no,
+       lag(hi, 1, 'DT00000') OVER (ORDER BY share) AS lo, hi, CAST(row_count AS BIGINT) AS row_count
+FROM shares
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.columns import ratio
+from martkit.operators.date_parts import PartitionedFact
 from martkit.operators.members import key_lookup
 from martkit.operators.upsert import fact_upsert
 from martkit.plans.dimensions import dimension_initial, refresh_dimension
@@ -63,7 +64,7 @@ def fact_build(silver: DataFrame, dims: dict[str, DataFrame], target: DataFrame
     grains = aggregate_to_grain(keyed)
     if target is None:
         return grains
-    return fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS)
+    return fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS, check_unique=False)
 
 
 def write_fact_upsert(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame], target: DataFrame) -> DataFrame:
@@ -80,7 +81,9 @@ def write_fact_upsert(warehouse: Warehouse, silver: DataFrame, dims: dict[str, D
         # Touched date keys are date members or NULL: at most the dimension's rows plus one.
         dates = warehouse.row_counts.get(DIM_DATE.name)
         bound = None if dates is None else dates + 1
-        merged = fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS, prune_on="dim_date_key", touched_bound=bound)
+        merged = fact_upsert(
+            target.select(*FACT_COLUMNS), grains, FACT_KEYS, prune_on="dim_date_key", touched_bound=bound, check_unique=False
+        )
         return warehouse.write(merged, "factsales")
     finally:
         grains.unpersist()
@@ -105,19 +108,35 @@ def fact_build_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.write(fact_build(silver, dims, mode="overwrite"), "factsales")
 
 
+def _refresh_stored_dimensions(warehouse: Warehouse, silver: DataFrame, data_dir: str) -> dict[str, DataFrame]:
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        written = pool.map(
+            lambda spec: refresh_dimension(warehouse, silver, spec, seed=stored_dimension(warehouse.spark, data_dir, spec)), DIMENSIONS
+        )
+        return dict(zip([spec.name for spec in DIMENSIONS], written))
+
+
 def fact_build_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored dimensions from silver, then upsert silver into the stored fact."""
     silver = _silver(spark, data_dir)
     warehouse = Warehouse(spark, new_run_dir(spark, "fact_upsert"))
-    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        written = pool.map(
-            lambda spec: refresh_dimension(warehouse, silver, spec, seed=stored_dimension(spark, data_dir, spec)), DIMENSIONS
-        )
-        dims = dict(zip([spec.name for spec in DIMENSIONS], written))
+    dims = _refresh_stored_dimensions(warehouse, silver, data_dir)
     target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=stored_fact(spark, data_dir))
     return write_fact_upsert(warehouse, silver, dims, target)
 
 
+def fact_refresh_by_date_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert silver into the stored fact, rewriting only the date partitions whose rows change."""
+    silver = _silver(spark, data_dir)
+    warehouse = Warehouse(spark, new_run_dir(spark, "fact_parts"))
+    fact = PartitionedFact(warehouse)
+    fact.load(stored_fact(spark, data_dir))
+    dims = _refresh_stored_dimensions(warehouse, silver, data_dir)
+    # The grains are read several times, so they are summed once into a table.
+    fact.merge(warehouse.write(aggregate_to_grain(star_key_join(silver, dims)), "fact_grains"))
+    return fact.read()
+
+
 def key_lookup_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source sale with the stored branch key attached (NULL when none)."""
     from martkit.plans.inputs import car_sales_source

@@ -34,9 +34,9 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered CSV files as string columns, with ``feed_file`` naming each row's file.
 
     The header row of every file is skipped; quoted fields may hold commas
-    and doubled quotes; a trailing carriage return ends the line; blank
+    and doubled quotes; a trailing carriage return ends the line; empty
     lines give no row; missing fields are NULL and extra ones dropped; an
-    empty field is NULL.  Nothing is trimmed.
+    empty field is NULL.  Nothing is trimmed: a line of blanks is a row.
     """
     df = (
         spark.read.schema(RAW_SCHEMA)
@@ -48,7 +48,12 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return df.select(F.col("_metadata.file_name").alias("feed_file"), *SALES_COLUMNS)
+    rows = df.select(F.col("_metadata.file_name").alias("feed_file"), *SALES_COLUMNS)
+    # Spark's CSV reader skips lines that hold nothing but blanks; they have one field.
+    first, *others = SALES_COLUMNS
+    blanks = spark.read.text(path).select(F.col("_metadata.file_name").alias("feed_file"), strip_line_end(F.col("value")).alias(first))
+    blanks = blanks.where(F.col(first).rlike(r"\A[\x00-\x20]+\z"))
+    return rows.unionByName(blanks.select("*", *[F.lit(None).cast("string").alias(c) for c in others]))
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:

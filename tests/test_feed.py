@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.plans.feed_checks import feed_file_summary
 from martkit.session import new_run_dir
+from martkit.schema import SALES_COLUMNS
 from martkit.sources.feed import StrictLoadError, csv_scan, load_feed, numbered_lines, validate_lines
 from martkit.sources.tables import HadoopFiles
 
@@ -100,3 +101,9 @@ def test_loading_twice_appends_twice(spark, files):
     load_feed(spark, files, f"{run}/src", f"{run}/q")
     assert spark.read.parquet(f"{run}/src").count() == 12
     assert spark.read.parquet(f"{run}/q").count() == 2
+
+
+def test_csv_scan_keeps_lines_of_blanks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",".join(SALES_COLUMNS) + "\nB1\n  \r\n\n\r\n")
+    rows = csv_scan(spark, str(tmp_path)).select("feed_file", "Branch_ID", "Dealer_ID").collect()
+    assert sorted(map(tuple, rows)) == [("a.csv", "  ", None), ("a.csv", "B1", None)]

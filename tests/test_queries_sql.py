@@ -29,6 +29,7 @@ CASES = [
     (facts.key_lookup_branch_job, mart_sql.KEY_LOOKUP_BRANCH_SQL),
     (facts.fact_build_overwrite_job, mart_sql.FACT_BUILD_OVERWRITE_SQL),
     (facts.fact_build_upsert_job, mart_sql.FACT_BUILD_UPSERT_SQL),
+    (facts.fact_refresh_by_date_partition_job, mart_sql.FACT_BUILD_UPSERT_SQL),
     (star.star_refresh_job, extracts_sql.STAR_REFRESH_SQL),
     (star.star_refresh_rerun_job, extracts_sql.STAR_REFRESH_RERUN_SQL),
     (star.gold_key_integrity_job, extracts_sql.GOLD_KEY_INTEGRITY_SQL),
@@ -37,6 +38,7 @@ CASES = [
     (extracts.extract_restart_job, extracts_sql.EXTRACT_RESTART_SQL),
     (extracts.reset_reload_job, extracts_sql.RESET_RELOAD_SQL),
     (extracts.bronze_inventory_job, extracts_sql.BRONZE_INVENTORY_SQL),
+    (extracts.extract_split_plan_job, extracts_sql.EXTRACT_SPLIT_PLAN_SQL),
     (extracts.late_row_audit_job, extracts_sql.LATE_ROW_AUDIT_SQL),
     (extracts.incremental_star_replay_job, extracts_sql.INCREMENTAL_STAR_REPLAY_SQL),
     (audits.duplicate_load_audit_job, audits.DUPLICATE_LOAD_AUDIT_SQL),

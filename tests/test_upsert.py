@@ -39,3 +39,10 @@ def test_pruned_fact_upsert_equals_plain(spark):
     plain = fact_upsert(target, source, ["a", "d"])
     pruned = fact_upsert(target, source, ["a", "d"], prune_on="d")
     assert not multiset_differs(plain, pruned)
+
+
+def test_fact_upsert_rejects_duplicate_grains(spark):
+    target = spark.createDataFrame([(1, 2, 3)], "a bigint, b bigint, m bigint")
+    source = spark.createDataFrame([(1, None, 1), (1, None, 2)], "a bigint, b bigint, m bigint")
+    with pytest.raises(DuplicateSourceKeys):
+        fact_upsert(target, source, ["a", "b"])
