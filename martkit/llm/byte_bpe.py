@@ -4,7 +4,8 @@ Each text is cut by the split pattern; every distinct piece that a worker has
 not met yet becomes token rows in an in-process DuckDB table.  A recursive query
 joins neighbouring tokens with the merge table and contracts the pair of least
 rank in each piece, from the left, until no piece has a known pair.  Ordered
-aggregation gives the ids of each piece.  Decoding looks the ids of a text up in order.
+aggregation gives the ids of each piece.  Decoding joins ids with the vocabulary and
+aggregates the tokens of each text in order.
 """
 
 from __future__ import annotations
@@ -82,6 +83,12 @@ COLLECT = """
 SELECT list(id ORDER BY pos) AS ids FROM settled GROUP BY piece ORDER BY piece
 """
 
+# The tokens of each text in order.
+DECODE = """
+SELECT text, list(token ORDER BY pos) AS tokens FROM coded JOIN vocabulary USING (id) GROUP BY text
+"""
+DECODED_TOGETHER = 250_000  # ids per query; a longer text takes several
+
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
     """Ranks by token from the lines of a rank file: base64 token, blank, rank."""
@@ -96,7 +103,6 @@ class PieceEncoder:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.split = regex.compile(PATTERN).findall
         self.odd_blanks = re.compile(r"\s(?:\s|$)|^\s").search
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         pairs = [
@@ -107,6 +113,7 @@ class PieceEncoder:
         ]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("merges", {"pair": np.array([p for p, _ in pairs], np.int64), "merged": np.array([m for _, m in pairs], np.int32)})
+        self._table("vocabulary", {"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
 
     def _table(self, name: str, columns: dict) -> None:
         self.db.register("incoming", pa.table(columns))
@@ -178,15 +185,21 @@ class PieceEncoder:
                 cuts.append((self.split(first), rest))
         self.learn_words(set().union(*(rest for _, rest in cuts)))
         self.learn(set().union(*(start for start, _ in cuts)))
-        result = []
-        for start, rest in cuts:
-            ids = b"".join([*map(self.pieces.__getitem__, start), *map(self.words.__getitem__, rest)])
-            result.append((ids, self.decode(ids)))
-        return result
-
-    def decode(self, ids: bytes) -> bytes:
-        """Bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        coded = [b"".join([*map(self.pieces.__getitem__, start), *map(self.words.__getitem__, rest)]) for start, rest in cuts]
+        return list(zip(coded, self.decode(coded)))
+
+    def decode(self, coded: list[bytes]) -> list[bytes]:
+        """Bytes that the packed ids of every text stand for."""
+        ids = np.frombuffer(b"".join(coded), "<i4")
+        text = np.repeat(np.arange(len(coded), dtype=np.int32), [len(c) // 4 for c in coded])
+        parts: list[list[bytes]] = [[] for _ in coded]
+        for at in range(0, len(ids), DECODED_TOGETHER):
+            part = slice(at, at + DECODED_TOGETHER)
+            self.db.register("coded", pa.table({"text": text[part], "pos": np.arange(len(ids[part]), dtype=np.int32), "id": ids[part]}))
+            rows = self.db.sql(DECODE).to_arrow_table()
+            for number, data in zip(rows["text"].to_pylist(), pc.binary_join(rows["tokens"], b"").to_pylist()):
+                parts[number].append(data)
+        return list(map(b"".join, parts))
 
     def forget(self) -> None:
         """Keep the older half of what is known once it exceeds its bound: frequent words come early."""
