@@ -5,7 +5,9 @@ Every such string has an anchor: the 32 bytes in it with the least hash, the las
 of them on a tie.  Equal strings have equal anchors, so only runs of strings that
 share an anchor need to be compared, and most texts need no comparison at all.
 A run that occurs twice as a whole is repeated throughout; what is left are the
-runs at the edges of repeated passages, which are compared string by string.
+runs at the edges of repeated passages.  Their strings are compared in suffix arrays,
+one for the runs of some anchors; an anchor with too many runs for one task has its
+strings dealt out by hash instead.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from martkit.llm.common import save, text_bytes, text_udf
+from martkit.llm.suffix_order import suffix_order
 
 LENGTH = 400
 ANCHOR = 32
 BLOCK = 1 << 20  # bytes of one text looked at together
+BYTES = 8  # bytes of a block, the symbol of the suffix arrays
 RUNS_TOGETHER = 4000  # runs with one anchor that are compared in one task
 
 RUN = StructType([StructField("anchor", LongType()), StructField("content", LongType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
@@ -87,16 +91,69 @@ def _packed_runs(texts: list[str | None], length: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), values)
 
 
-def repeated_starts(anchors: np.ndarray, pieces: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, run and place in the run of every string in the given runs, and whether another one here equals it."""
+def _starts(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Run, place in the run and place in the joined pieces of every string of `length` bytes."""
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     counts = sizes - length + 1
     run = np.repeat(np.arange(len(pieces)), counts)
     place = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = window_hashes(b"".join(pieces), length)[(np.cumsum(sizes) - sizes)[run] + place]
-    hashes = _mix(hashes, anchors.view(np.uint64)[run])
-    _, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
-    return hashes, run, place, times[kind] > 1
+    return run, place, (np.cumsum(sizes) - sizes)[run] + place
+
+
+def _common_blocks(blocks: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """How many blocks, up to `most`, each suffix shares with the one before it in the order."""
+    shared = np.zeros(len(order), np.int64)
+    alike = np.arange(1, len(order))
+    for depth in range(most):
+        left, right = order[alike - 1] + depth, order[alike] + depth
+        alike = alike[np.maximum(left, right) < len(blocks)]
+        alike = alike[blocks[order[alike - 1] + depth] == blocks[order[alike] + depth]]
+        shared[alike] += 1
+    return shared
+
+
+def repeated_starts(anchors: np.ndarray, pieces: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Run and place in the run of every string in the given runs, and whether another one here equals it.
+
+    Pieces are cut into blocks of eight bytes, counted from their anchor, so
+    equal strings are cut alike.  In a suffix array of the blocks, strings with
+    equal blocks are neighbours; the bytes around the blocks decide the rest.
+    """
+    data = b"".join(pieces)
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    begins = np.cumsum(sizes) - sizes
+    hashes = window_hashes(data, ANCHOR).view(np.int64)
+    owner = np.repeat(np.arange(len(pieces)), sizes)[: len(hashes)]
+    hits = np.flatnonzero(hashes == anchors[owner])
+    hits = hits[hits - begins[owner[hits]] <= length - ANCHOR]
+    shift = np.zeros(len(pieces), np.int64)
+    shift[owner[hits]] = (hits - begins[owner[hits]]) % BYTES  # the last hit in the first string is its anchor
+    del hashes, owner
+
+    eight = np.frombuffer(data, np.uint8).astype(np.uint64)
+    for width in (1, 2, 4):
+        eight = eight[:-width] | (eight[width:] << np.uint64(8 * width))
+    counts = (sizes - shift) // BYTES
+    firsts = np.cumsum(counts) - counts
+    at = np.repeat(begins + shift - BYTES * firsts, counts) + BYTES * np.arange(counts.sum())
+    blocks = np.unique(eight[at], return_inverse=True)[1]
+    order = suffix_order(blocks)
+    shared = _common_blocks(blocks, order, length // BYTES)
+    same_all, same_but_one = np.empty_like(order), np.empty_like(order)
+    same_all[order] = np.cumsum(shared < length // BYTES)
+    same_but_one[order] = np.cumsum(shared < length // BYTES - 1)
+
+    run, place, start = _starts(pieces, length)
+    head = (shift[run] - place) % BYTES  # bytes before the first whole block
+    block = firsts[run] + (place + head - shift[run]) // BYTES
+    inner = np.where(head > length % BYTES, same_but_one[block], same_all[block]) * BYTES + head
+    keys = (inner, eight[start], eight[start + length - BYTES])
+    ranked = np.lexsort(keys)
+    equal = np.logical_and.reduce([key[ranked[1:]] == key[ranked[:-1]] for key in keys])
+    again = np.zeros(len(run), bool)
+    again[ranked[1:]] = equal
+    again[ranked[:-1]] |= equal
+    return run, place, again
 
 
 def _intervals(run: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,7 +167,7 @@ def _strings_compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
     """Spans of repeated starts among runs that come sorted by anchor; the runs of an anchor are compared together."""
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
-        _, run, place, again = repeated_starts(rows["anchor"].to_numpy(), rows["piece"].to_pylist(), length)
+        run, place, again = repeated_starts(rows["anchor"].to_numpy(), rows["piece"].to_pylist(), length)
         which, first, end = _intervals(run[again], place[again])
         text_no, start = rows["text_no"].to_numpy()[which], rows["start"].to_numpy()[which]
         columns = [pa.array(text_no, pa.int64()), pa.array(start + first, pa.int32()), pa.array(start + end, pa.int32())]
@@ -134,7 +191,9 @@ def _strings_listed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            hashes, run, place, _ = repeated_starts(part["anchor"].to_numpy(), part["piece"].to_pylist(), length)
+            pieces = part["piece"].to_pylist()
+            run, place, start_at = _starts(pieces, length)
+            hashes = _mix(window_hashes(b"".join(pieces), length)[start_at], part["anchor"].to_numpy().view(np.uint64)[run])
             anchor, text_no, start = (part[name].to_numpy()[run] for name in ("anchor", "text_no", "start"))
             columns = [pa.array(anchor), pa.array(hashes.view(np.int64)), pa.array(text_no), pa.array(start + place, pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "string", "text_no", "start"])
