@@ -80,15 +80,16 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
 
 
 def near_duplicate_groups(fingerprints: DataFrame, doc_id: str = "doc_id", max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """(fp, component_id): for every fingerprint the smallest doc_id that it reaches over links.
+    """(fp, root, component_id): for every fingerprint the smallest fingerprint and the smallest doc_id that it reaches over links.
 
     Documents with equal fingerprints are one node, so copies cost one row.
+    Only ``root`` tells groups apart: a doc_id may be missing or used twice.
     """
     nodes = save(fingerprints.groupBy("fp").agg(F.min(doc_id).alias("least_id")), "fingerprints")
     roots = connected_components(near_fingerprints(nodes.select("fp"), max_distance))
     placed = nodes.join(roots, nodes["fp"] == roots["node"], "left").select("fp", "least_id", F.coalesce("root", "fp").alias("root"))
     groups = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return placed.join(groups, "root").select("fp", "component_id")
+    return placed.join(groups, "root").select("fp", "root", "component_id")
 
 
 def simhash_dedup(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -104,7 +105,7 @@ def simhash_dedup(documents: DataFrame, text: str = "text", doc_id: str = "doc_i
     # The winning row of each group: rows of other ids are dropped before texts move.
     key = F.col(f"doc.{doc_id}")
     members = marked.join(best, "fp").where(key.eqNullSafe(F.col("component_id")))
-    kept = members.groupBy("component_id", F.when(key.isNull(), F.lit(0)).alias("_none")).agg(F.max_by("doc", F.xxhash64("doc")).alias("doc"))
+    kept = members.groupBy("root").agg(F.max_by("doc", F.xxhash64("doc")).alias("doc"))
     return kept.select(*(F.col("doc")[name].alias(name) for name in names))
 
 

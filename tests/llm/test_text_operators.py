@@ -59,6 +59,12 @@ def test_simhash_dedup_keeps_one_of_each_group(spark, docs):
     assert simhash.simhash_dedup(docs.limit(0)).schema.names == docs.columns
 
 
+def test_simhash_dedup_keeps_different_texts_whose_ids_are_missing_or_equal(spark):
+    rows = [(None, prose(20)), (None, prose(21)), (7, prose(22)), (7, prose(23)), (None, prose(20)), (7, prose(22))]
+    kept = simhash.simhash_dedup(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(row.text for row in kept.collect()) == sorted(prose(i) for i in range(20, 24))
+
+
 def test_quality_rules(spark, docs):
     words = b"a b c d e x a b c d e y".split()
     assert quality_rules.repeated_window_words(words) == 10
