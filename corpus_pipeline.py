@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.common import save
-from martkit.llm.packing import packing_report, tokenizer_file
+from martkit.llm.packing import pack_documents, tokenizer_file
 from martkit.llm.personal_data import mask_personal_data
 from martkit.llm.quality_rules import quality_rules
 from martkit.llm.repeated_passages import remove_repeated_passages
@@ -43,8 +43,8 @@ def mask_personal_spans(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences."""
-    return packing_report(docs, tokenizer_file("word_bpe_49k.json"))
+    """Tokenise the documents and pack them into sequences: the ids of every piece, their CRC-32 and their place."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json")).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from martkit.llm import byte_bpe, html_text, language_id, neighbours, packing, personal_data, quality_classifier
 from martkit.llm import quality_rules, repeated_passages, simhash
 
@@ -133,6 +135,14 @@ def test_packing_places_every_id_once(spark, docs):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_pipeline_returns_the_packed_ids(spark, docs):
+    tokenizer = Tokenizer.from_file(os.path.join(TOKENIZER_DIR, "word_bpe_49k.json"))
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs.where("doc_id = 7"), "").collect()
+    ids = b"".join(bytes(p.ids) for p in sorted(pieces, key=lambda p: p.start))
+    assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(TEXTS[7], add_special_tokens=False).ids, 1]
+    assert all(p.ids_crc32 == zlib.crc32(p.ids) for p in pieces)
+
+
 def test_language_of_unseen_texts(spark):
     languages = {"aa": "bcd", "bb": "fgh"}
     rng = np.random.default_rng(1)
