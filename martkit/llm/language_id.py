@@ -22,6 +22,7 @@ ORDER = 4
 DISCOUNT = 0.75
 DOCS_PER_LANGUAGE = 500
 MAX_KNOWN = 500_000  # words whose scores a worker remembers
+HAS_WORD = r"[^\s\x1c-\x1f\x85\p{Z}]"  # a character that str.split() keeps
 UNKNOWN = "und"
 
 
@@ -168,17 +169,18 @@ class Identifier:
 def train_language_models(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModels:
     """Fit models on (text, lang) rows.
 
-    About `docs_per_language` texts of each language are enough for character
-    statistics; they are picked by a hash of the text, so the word counts that
-    reach the driver stay small at any input size.
+    About `docs_per_language` different texts of each language are enough for
+    character statistics; a language with fewer gives all it has.  They are picked
+    by a hash of the text and each is taken once, however many copies it has, so
+    what reaches the driver stays small at any input size.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(HAS_WORD)).select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not sizes:
         return LanguageModels.fit({UNKNOWN: {"a": 1}})
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, docs_per_language / n))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    picked = [(row["lang"], row["text"]) for row in labelled.where(draw < share[F.col("lang")]).select("lang", "text").toLocalIterator()]
+    draw = F.pmod("hash", F.lit(1 << 50)) / float(1 << 50)
+    picked = sorted((row["lang"], row["text"]) for row in labelled.where(draw < share[F.col("lang")]).select("lang", "text").distinct().toLocalIterator())
     counts: dict[str, dict[str, int]] = {}
     for lang, text in picked:
         words = counts.setdefault(lang, {})

@@ -143,6 +143,15 @@ def test_pipeline_returns_the_packed_ids(spark, docs):
     assert all(p.ids_crc32 == zlib.crc32(p.ids) for p in pieces)
 
 
+def test_copies_do_not_decide_which_languages_are_learned(spark, monkeypatch):
+    rows = [(f"{lang} {prose(i)}", lang) for lang, some in (("aa", range(8)), ("bb", range(100, 108))) for i in some for _ in range(200)]
+    learned = []
+    fit = language_id.LanguageModels.fit
+    monkeypatch.setattr(language_id.LanguageModels, "fit", lambda counts: learned.append(counts) or fit(counts))
+    language_id.train_language_models(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=8)
+    assert {lang: words[lang] for lang, words in learned[0].items()} == {"aa": 8, "bb": 8}
+
+
 def test_language_of_unseen_texts(spark):
     languages = {"aa": "bcd", "bb": "fgh"}
     rng = np.random.default_rng(1)
