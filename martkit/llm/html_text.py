@@ -8,6 +8,7 @@ A decision tree trained on a small labelled table says which blocks are main tex
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -21,11 +22,22 @@ from martkit.llm.common import text_udf
 
 TOKENS = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|option|button|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
+# Elements whose content is not text of the page: up to their closing tag whatever stands between, or with markup inside.
+RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in "iframe noscript script style textarea title".split()}
+HTML_IN_SVG = frozenset("article blockquote body center dd div dl dt h1 h2 h3 h4 h5 h6 hr li main menu ol p pre section table ul".split())
+# Opening tags that end an element of the second kind before its closing tag.
+ENDED_BY = {
+    "button": frozenset(["button"]),
+    "option": frozenset(["hr", "optgroup", "option"]),
+    "select": frozenset(["input", "select", "textarea"]),
+    "svg": HTML_IN_SVG,
+    "template": frozenset(),
+}
 INLINE = frozenset("a abbr b big bdi bdo br cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article aside body div dl fieldset figure footer form header main nav ol section table ul".split())
 ASIDE_TAGS = frozenset("aside footer form header nav".split())
@@ -97,15 +109,53 @@ class _Blocks:
             self.open.append((name, beside or name in ASIDE_TAGS or named, article or name in ("article", "main")))
 
 
+def _is_empty(attributes: str) -> bool:
+    """Whether a tag closes itself; a slash that ends an unquoted value does not."""
+    return attributes.endswith("/") and "=" not in QUOTED.sub("", attributes).split()[-1]
+
+
+def _hidden_end(html: str, name: str, at: int) -> int:
+    """Where an element without page text ends whose content starts at `at`.
+
+    One with markup inside also ends before a tag that closes it implicitly: one
+    of ENDED_BY, or the closing tag of a block that was opened before it.
+    """
+    if name in RAW_ENDS:
+        end = RAW_ENDS[name].search(html, at)
+        return end.end() if end else len(html)
+    opened: Counter[str] = Counter()
+    while token := TOKENS.search(html, at):
+        at, tag = token.end(), (token["tag"] or "").lower()
+        if token["close"]:
+            if opened[tag]:
+                opened[tag] -= 1
+            elif tag == name:
+                return at
+            elif name != "template" and tag != "p" and tag not in INLINE:
+                return token.start()
+        elif tag and not _is_empty(token["attributes"]):
+            if tag in ENDED_BY[name] and not (name == "svg" and (opened["foreignobject"] or opened["desc"])):
+                return token.start()
+            if tag in RAW_ENDS:
+                at = _hidden_end(html, tag, at)
+            else:
+                opened[tag] += 1
+    return len(html)
+
+
 def text_blocks(html: str | None) -> list[list]:
     """Flat blocks of a page in order: text, words, link density, beside the main text, in the article."""
     page, at, html = _Blocks(), 0, html or ""
-    for token in TOKENS.finditer(html):
+    while token := TOKENS.search(html, at):
         if token.start() > at:
             page.parts.append((unescape(html[at : token.start()]), bool(page.links)))
         at = token.end()
-        if token["tag"]:
-            page.tag(token["tag"].lower(), bool(token["close"]), token["attributes"])
+        name = (token["tag"] or "").lower()
+        if name in RAW_ENDS or name in ENDED_BY:
+            if not token["close"] and not _is_empty(token["attributes"]):
+                at = _hidden_end(html, name, at)
+        elif name:
+            page.tag(name, bool(token["close"]), token["attributes"])
     if at < len(html):
         page.parts.append((unescape(html[at:]), bool(page.links)))
     page.end_block()

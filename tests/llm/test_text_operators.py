@@ -186,6 +186,19 @@ def test_main_text_without_the_parts_around_it(spark):
     assert found == {0: "A & B First bold text. Café", 1: "", 2: "", 3: "Plain page with a few words of text and no frame at all."}
 
 
+@pytest.mark.parametrize("before", [
+    "<datalist id=a><option value=x><option value=y></datalist>",
+    "<svg viewBox='0 0 1 1'/>",
+    "<svg-icon></svg-icon><button-group></button-group>",
+    "<div><button>Menu</div>",
+    "<select><option>One<option>Two</select>",
+    "<svg><title>Icon</title><path d='M0'/></svg><script>if (a</b/) '</p>'</script>",
+])
+def test_text_after_an_element_without_page_text_stays(before):
+    blocks = html_text.text_blocks(f"<body>{before}<article><p>First part.<p>Second part.</article>")
+    assert [block[0] for block in blocks] == ["First part.", "Second part."]
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Addresses, numbers and the key are made up for the test.
     text = "é mail a.b@x.example.com, ip 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, call +1 (202) 555-0143 now; token = \"0123456789abcdef0123456789abcdef\""
