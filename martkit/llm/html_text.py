@@ -40,7 +40,7 @@ ENDED_BY = {
 }
 INLINE = frozenset("a abbr b big bdi bdo br cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article aside body div dl fieldset figure footer form header main nav ol section table ul".split())
-ASIDE_TAGS = frozenset("aside footer form header nav".split())
+ASIDE_TAGS = frozenset("aside footer header nav".split())
 # Words in class, id or role that name parts beside the main text.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav\w*|newsletter"
@@ -75,7 +75,9 @@ class _Blocks:
     def __init__(self) -> None:
         self.blocks: list[list] = []  # text, words, link density, beside the main text, in the article
         self.parts: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, int]] = []  # tag, beside the main text, in the article, number of its form or 0
+        self.forms: list[int] = []  # of each block
+        self.n_forms = 0
         self.links = 0
 
     def end_block(self) -> None:
@@ -83,8 +85,9 @@ class _Blocks:
         if text:
             words = text.count(" ") + 1
             linked = sum(len(part.split()) for part, link in self.parts if link)
-            beside, article = self.open[-1][1:] if self.open else (False, False)
+            beside, article, form = self.open[-1][1:] if self.open else (False, False, 0)
             self.blocks.append([text, words, min(1.0, linked / words), beside, article])
+            self.forms.append(form)
         self.parts = []
 
     def tag(self, name: str, closing: bool, attributes: str) -> None:
@@ -104,9 +107,22 @@ class _Blocks:
                     del self.open[at:]
                     break
         elif not attributes.endswith("/"):
-            beside, article = self.open[-1][1:] if self.open else (False, False)
+            beside, article, form = self.open[-1][1:] if self.open else (False, False, 0)
+            if name in ("article", "main"):
+                form = 0
+            elif name == "form" and not form:
+                form = self.n_forms = self.n_forms + 1
             named = name not in ("body", "main", "article") and any(ASIDE_NAMES.search(m.strip("\"'")) for m in NAMES.findall(attributes))
-            self.open.append((name, beside or name in ASIDE_TAGS or named, article or name in ("article", "main")))
+            self.open.append((name, beside or name in ASIDE_TAGS or named, article or name in ("article", "main"), form))
+
+    def mark_forms(self) -> None:
+        """Blocks of a form stand beside the main text, unless the form holds most of the page's words."""
+        words: Counter[int] = Counter()
+        for block, form in zip(self.blocks, self.forms):
+            words[form] += block[1]
+        total = words.total()
+        for block, form in zip(self.blocks, self.forms):
+            block[3] = block[3] or (form > 0 and 2 * words[form] <= total)
 
 
 def _is_empty(attributes: str) -> bool:
@@ -159,6 +175,7 @@ def text_blocks(html: str | None) -> list[list]:
     if at < len(html):
         page.parts.append((unescape(html[at:]), bool(page.links)))
     page.end_block()
+    page.mark_forms()
     return page.blocks
 
 

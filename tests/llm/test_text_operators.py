@@ -199,6 +199,13 @@ def test_text_after_an_element_without_page_text_stays(before):
     assert [block[0] for block in blocks] == ["First part.", "Second part."]
 
 
+def test_main_text_inside_a_form_stays(spark):
+    body, search = prose(1, 60), "<form><p>Search all of our pages here</form>"
+    pages = [f"<form id=f1><div><p>{body}</div></form>", f"<form id=f1><nav><a href=/>Home</a></nav><article><p>{body}</article></form>", f"{search}<div><p>{body}</div>"]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")
+    assert [row.text for row in html_text.extract_main_text(rows).orderBy("page_id").collect()] == [body] * 3
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Addresses, numbers and the key are made up for the test.
     text = "é mail a.b@x.example.com, ip 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, call +1 (202) 555-0143 now; token = \"0123456789abcdef0123456789abcdef\""
