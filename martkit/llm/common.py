@@ -34,6 +34,15 @@ def text_bytes(text: str | None) -> bytes:
     return text.encode("utf-8", "replace") if text else b""
 
 
+# Letters in lower case, digits and everything outside ASCII stay; all other bytes part words.
+_WORD_BYTES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Words of ASCII letters, digits and non-ASCII characters, with A-Z in lower case; a missing text has none."""
+    return text_bytes(text).translate(_WORD_BYTES).split()
+
+
 def held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
     """True for documents that no model may learn from: crc32(doc_id as text) mod folds = fold."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
