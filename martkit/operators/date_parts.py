@@ -1,28 +1,31 @@
-"""The sales fact in partitions of neighbouring dates, each replaced on its own.
+"""The sales fact in partitions of neighbouring dates, of which a merge rewrites only those it changes.
 
-A small versioned table lists the folder of every partition.  A merge writes
-new folders for the partitions it changes and then publishes a new list, so
-unchanged partitions keep their files, and a merge that stops halfway leaves
-the earlier fact readable.
+The fact is a Parquet table partitioned by ranges of ``dim_date_key``.  A merge
+first writes the new rows of the changed partitions to a table of their own and
+then overwrites exactly these partitions.  If it stops in between, the fact is
+still the earlier one; if it stops while partitions are being replaced, the next
+use of the table finishes the job from the staged rows.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.operators.upsert import fact_upsert
 from martkit.schema import FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA
-from martkit.sources.tables import Warehouse, empty_frame
+from martkit.sources.tables import Warehouse, empty_frame, parquet_scan
 
 PART = "date_part"
+_STORED_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(PART, T.LongType())])
+_APPLIED = "_APPLIED"
 
 
 class PartitionedFact:
-    """Fact table ``name`` of a warehouse, stored by ranges of ``dim_date_key``.
+    """Fact table ``name`` of a warehouse.
 
     Date keys follow the calendar, so a new batch touches few partitions.
     Rows without a date key have a partition of their own.
@@ -31,6 +34,7 @@ class PartitionedFact:
     def __init__(self, warehouse: Warehouse, name: str = "factsales", dates_per_part: int = 32):
         self.warehouse = warehouse
         self.name = name
+        self.staged = f"{name}_merged"
         self.dates_per_part = dates_per_part
 
     def _part(self) -> Column:
@@ -40,39 +44,38 @@ class PartitionedFact:
         """Partitions that hold ``rows``: at most one for every ``dates_per_part`` dates."""
         return {r[PART] for r in rows.select(self._part().alias(PART)).distinct().collect()}
 
-    def paths(self) -> dict[int, str]:
-        """The current folder of every partition."""
-        listed = self.warehouse.read(f"{self.name}_parts", seed=empty_frame(self.warehouse.spark, f"{PART} long, path string"))
-        return {r[PART]: r["path"] for r in listed.collect()}
+    def _write(self, rows: DataFrame, name: str) -> None:
+        # Rebalancing gives a partition few files, and splits one that is large.
+        rows = rows.select(*FACT_COLUMNS, self._part().alias(PART)).hint("rebalance", PART)
+        self.warehouse.write(rows, name, partition_by=[PART])
+
+    def exists(self) -> bool:
+        return self.warehouse.exists(self.name)
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The fact, or only the given partitions of it."""
-        paths = self.paths()
-        wanted = [paths[p] for p in sorted(paths if parts is None else paths.keys() & set(parts))]
-        if not wanted:
+        path = self.warehouse.current_path(self.name)
+        if path is None:
             return empty_frame(self.warehouse.spark, FACT_SCHEMA)
-        return self.warehouse.spark.read.schema(FACT_SCHEMA).parquet(*wanted)
+        self._replace_staged()
+        rows = parquet_scan(self.warehouse.spark, path, _STORED_SCHEMA)
+        if parts is not None:
+            rows = rows.where(F.col(PART).isin(*parts))
+        return rows.select(*FACT_COLUMNS)
 
-    def _replace(self, rows: DataFrame) -> None:
-        """Write ``rows`` to new folders and publish them in place of their partitions' old ones."""
-        folder = f"{self.warehouse.table_path(self.name)}_data/{uuid.uuid4().hex}"
-        # Rebalancing gives a partition few files, and splits one that is large.
-        rows.withColumn(PART, self._part()).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
-        written = [d for d in self.warehouse.files.list_dirs(folder) if d.startswith(f"{PART}=")]
-        paths = self.paths() | {int(d.split("=")[1]): f"{folder}/{d}" for d in written}
-        listed = self.warehouse.spark.createDataFrame(sorted(paths.items()), f"{PART} long, path string")
-        self.warehouse.write(listed.coalesce(1), f"{self.name}_parts")
+    def around(self, grains: DataFrame) -> DataFrame:
+        """The stored rows of all partitions in which ``grains`` lie."""
+        return self.read(self._parts_of(grains))
 
     def load(self, rows: DataFrame) -> None:
-        """First load: store ``rows`` as they are, repeats included."""
-        if self.paths():
-            raise ValueError(f"{self.name} is loaded already")
-        self._replace(rows.select(*FACT_COLUMNS))
+        """Store ``rows`` as they are, repeats included, as a new version of the whole table."""
+        self._replace_staged()
+        self._write(rows, self.name)
 
     def changed_parts(self, grains: DataFrame) -> set[int]:
         """Partitions in which some grain is new, has other measures or is stored more than once."""
         measures = F.struct(*[c for c in FACT_COLUMNS if c not in FACT_KEYS])
-        stored = self.read(self._parts_of(grains)).select(*FACT_KEYS, measures.alias("old"), F.lit(None).alias("new"))
+        stored = self.around(grains).select(*FACT_KEYS, measures.alias("old"), F.lit(None).alias("new"))
         merged = stored.unionByName(grains.select(*FACT_KEYS, F.lit(None).alias("old"), measures.alias("new")))
         grouped = merged.groupBy(*FACT_KEYS).agg(F.count("old").alias("copies"), F.max("old").alias("old"), F.max("new").alias("new"))
         differs = (F.col("copies") != 1) | ~F.col("old").eqNullSafe(F.col("new"))
@@ -80,8 +83,22 @@ class PartitionedFact:
 
     def merge(self, grains: DataFrame) -> set[int]:
         """Replace or add ``grains`` (one row each) and return the partitions that were rewritten."""
+        if not self.exists():
+            self.load(grains)
+            return self._parts_of(grains)
         parts = self.changed_parts(grains)
         if parts:
             source = grains.where(self._part().isin(*parts))
-            self._replace(fact_upsert(self.read(parts), source, FACT_KEYS, check_unique=False))
+            self._write(fact_upsert(self.read(parts), source, FACT_KEYS, check_unique=False), self.staged)
+            self._replace_staged()
         return parts
+
+    def _replace_staged(self) -> None:
+        """Put the partitions of the last merge in place, unless that was done already."""
+        staged = self.warehouse.current_path(self.staged)
+        if staged is None or self.warehouse.files.exists(f"{staged}/{_APPLIED}"):
+            return
+        rows = parquet_scan(self.warehouse.spark, staged, _STORED_SCHEMA)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART)
+        writer.parquet(self.warehouse.current_path(self.name))
+        self.warehouse.files.mkdirs(f"{staged}/{_APPLIED}")

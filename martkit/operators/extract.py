@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.schema import INITIAL_WATERMARK, SALES_SCHEMA, WATERMARK_COLUMN
-from martkit.sources.tables import Warehouse, parquet_scan
+from martkit.sources.tables import HadoopFiles, Warehouse, parquet_scan
 
 CONTROL_TABLE = "watermark"
 
@@ -107,44 +107,48 @@ class RunResult:
 
 
 class WatermarkStore:
-    """The control table: one row per recorded run, newest last.
+    """The control table: one appended row per recorded run.
 
-    Each recording writes a new version of the table, so the watermark is
-    either the old one or the new one, never half-written.
+    The watermark is that of the newest row, so it is either the old one or
+    the new one, never half-written.  Only that row ever reaches the driver,
+    however long the log is.
     """
 
     def __init__(self, warehouse: Warehouse, initial: str = INITIAL_WATERMARK):
-        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.files = warehouse.files
+        self.path = warehouse.table_path(CONTROL_TABLE)
         self.initial = initial
-        self._log: list[tuple] | None = None
-        self._pending = False
+        self._newest: tuple | None = None
+        self._waiting: list[tuple] = []
 
     def history(self) -> DataFrame:
-        return self.warehouse.read(CONTROL_TABLE, schema=CONTROL_SCHEMA)
+        """All recorded runs; ``seq`` numbers them in the order they were recorded."""
+        if not self.files.exists(self.path):
+            return self.spark.createDataFrame([], CONTROL_SCHEMA)
+        return parquet_scan(self.spark, self.path, CONTROL_SCHEMA)
 
-    def _rows(self) -> list[tuple]:
+    def _last(self) -> tuple | None:
         # Read the stored log once; this object is its only writer afterwards.
-        if self._log is None:
-            self._log = [tuple(r) for r in self.history().orderBy("seq").collect()]
-        return self._log
+        if self._newest is None:
+            row = self.history().orderBy(F.desc("seq")).limit(1).first()
+            self._newest = None if row is None else tuple(row)
+        return self._newest
 
     def current(self) -> str:
-        rows = self._rows()
-        return rows[-1][_FIELD["watermark_after"]] if rows else self.initial
-
-    def recorded_runs(self) -> set[int]:
-        return {r[_FIELD["run_id"]] for r in self._rows()}
+        last = self._last()
+        return last[_FIELD["watermark_after"]] if last else self.initial
 
     def record(self, result: RunResult, flush: bool = True) -> None:
-        """Append this run to the log and publish the log as the next table version.
+        """Append this run to the log.
 
-        With ``flush=False`` the row waits for the next published version.
+        With ``flush=False`` the row waits for the next one that is written.
         Only runs that leave the watermark unchanged may wait: if the job
         stops first, re-running them changes nothing.
         """
-        rows = self._rows()
-        row = (
-            len(rows) + 1,
+        last = self._last()
+        self._newest = (
+            last[_FIELD["seq"]] + 1 if last else 1,
             result.run_id,
             result.copy_ok,
             result.rows_seen,
@@ -154,16 +158,15 @@ class WatermarkStore:
             result.watermark_after,
             _dt.datetime.now(),
         )
-        self._log = rows + [row]
-        self._pending = True
+        self._waiting.append(self._newest)
         if flush:
             self.flush()
 
     def flush(self) -> None:
-        if self._pending:
-            frame = self.warehouse.spark.createDataFrame(self._rows(), CONTROL_SCHEMA).coalesce(1)
-            self.warehouse.write(frame, CONTROL_TABLE)
-            self._pending = False
+        """Write the waiting rows as one file."""
+        if self._waiting:
+            self.spark.createDataFrame(self._waiting, CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            self._waiting = []
 
     def reset(self, run_id: int, to: str | None = None) -> None:
         """Rewind the watermark (to its initial value by default); bronze is untouched."""
@@ -216,8 +219,6 @@ def extract_run(
 
 def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
     """All landed batches, with ``run_id`` and the ``batch_from`` folder value."""
-    from martkit.sources.tables import HadoopFiles
-
     if not HadoopFiles(spark).list_dirs(bronze_root):
         return spark.createDataFrame([], BRONZE_SCHEMA)
     return parquet_scan(spark, bronze_root, BRONZE_SCHEMA)
@@ -298,11 +299,10 @@ def replay_schedule(
     where a stopped one left off.  ``on_landed(result)`` is called after
     each run that landed rows.
     """
-    # The schedule is a small control table: one row per run.
-    schedule = runs.select("run_id", "run_at", "copy_ok").orderBy("run_id").collect()
-    done = store.recorded_runs()
-    todo = [r for r in schedule if r["run_id"] not in done]
-    bounds = schedule_bounds(source, schedule, column, loaded_at) if todo else {}
+    # Only runs still to do reach the driver, which starts a job for each of them.
+    todo = runs.select("run_id", "run_at", "copy_ok").join(store.history().select("run_id"), "run_id", "left_anti")
+    todo = todo.orderBy("run_id").collect()
+    bounds = schedule_bounds(source, todo, column, loaded_at) if todo else {}
     results = []
     for r in todo:
         run_at = time_literal(r["run_at"], source.schema[loaded_at].dataType)

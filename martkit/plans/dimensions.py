@@ -8,14 +8,16 @@ never added, and a member never gets two keys from one refresh.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.keys import assign_keys, max_key
+from martkit.operators.keys import assign_keys, next_key
 from martkit.operators.members import attribute_drift, latest_members, new_members
 from martkit.plans.inputs import source_as_bronze, stored_dimension
 from martkit.plans.silver import silver_build
-from martkit.schema import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, DimensionSpec
+from martkit.schema import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, DIMENSION_LABELS, DIMENSIONS, DimensionSpec
 from martkit.session import new_run_dir
 from martkit.sources.tables import Warehouse
 
@@ -37,8 +39,11 @@ def dimension_incremental(silver: DataFrame, stored: DataFrame, spec: DimensionS
     return merge_members(stored, latest_members(silver, spec), spec)
 
 
-def merge_members(stored: DataFrame, members: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Type 1 merge of resolved members (one row per business key) into ``stored``."""
+def merge_members(stored: DataFrame, members: DataFrame, spec: DimensionSpec, above: int = 0) -> DataFrame:
+    """Type 1 merge of resolved members (one row per business key) into ``stored``.
+
+    New keys start above the greatest stored key and above ``above``.
+    """
     bk = spec.business_key
     if spec.attributes:
         incoming = members.select(
@@ -57,13 +62,14 @@ def merge_members(stored: DataFrame, members: DataFrame, spec: DimensionSpec) ->
         )
     else:
         updated = stored.select(*spec.columns)
-    m = max_key(stored, spec.surrogate_key)
-    start = 1 if m is None else int(m) + 1
+    start = max(next_key(stored, spec.surrogate_key), above + 1)
     added = assign_keys(new_members(members, stored, bk), bk, spec.surrogate_key, start)
     return updated.unionByName(added.select(*spec.columns))
 
 
-def refresh_dimension(warehouse: Warehouse, silver: DataFrame, spec: DimensionSpec, seed: DataFrame | None = None) -> DataFrame:
+def refresh_dimension(
+    warehouse: Warehouse, silver: DataFrame, spec: DimensionSpec, seed: DataFrame | None = None, above: int = 0
+) -> DataFrame:
     """Refresh ``spec`` in the warehouse and write it as a new version.
 
     A missing table is treated as empty with the same schema (or as
@@ -74,11 +80,27 @@ def refresh_dimension(warehouse: Warehouse, silver: DataFrame, spec: DimensionSp
     stored = warehouse.read(spec.name, schema=spec.schema, seed=seed)
     members = latest_members(silver, spec).persist()
     try:
-        return warehouse.write(merge_members(stored, members, spec), spec.name)
+        return warehouse.write(merge_members(stored, members, spec, above), spec.name)
     finally:
         members.unpersist()
 
 
+def refresh_dimensions(
+    warehouse: Warehouse, silver: DataFrame, seeds: dict[str, DataFrame], above: dict[str, int] | None = None
+) -> dict[str, DataFrame]:
+    """Refresh the four dimensions as concurrent Spark jobs.
+
+    ``seeds`` stands in for dimensions the warehouse lacks; new keys of a
+    dimension start above its number in ``above``.
+    """
+
+    def refresh(spec: DimensionSpec) -> DataFrame:
+        return refresh_dimension(warehouse, silver, spec, seeds.get(spec.name), (above or {}).get(spec.name, 0))
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        return dict(zip([spec.name for spec in DIMENSIONS], pool.map(refresh, DIMENSIONS)))
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_build(source_as_bronze(spark, data_dir))
 
@@ -175,8 +197,6 @@ def dimension_drift_dealer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_key_per_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greatest stored surrogate key and first free key of each stored dimension."""
-    from martkit.schema import DIMENSIONS, DIMENSION_LABELS
-
     parts = [
         stored_dimension(spark, data_dir, spec).agg(
             F.lit(DIMENSION_LABELS[spec.name]).alias("dimension"),

@@ -18,8 +18,7 @@ from martkit.operators.extract import (
 )
 from martkit.operators.splits import split_plan
 from martkit.plans.inputs import car_sales_source, extract_runs
-from martkit.plans.star import star_refresh
-from martkit.schema import DIMENSIONS, INITIAL_WATERMARK, SALES_COLUMNS, WATERMARK_COLUMN
+from martkit.schema import INITIAL_WATERMARK, SALES_COLUMNS, WATERMARK_COLUMN
 from martkit.session import new_run_dir
 from martkit.sources.tables import Warehouse
 
@@ -27,10 +26,10 @@ from martkit.sources.tables import Warehouse
 class ExtractPipeline:
     """Bronze folder plus control table under one root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, initial: str = INITIAL_WATERMARK):
         self.spark = spark
         self.root = root
-        self.control = WatermarkStore(Warehouse(spark, f"{root}/control"))
+        self.control = WatermarkStore(Warehouse(spark, f"{root}/control"), initial)
         self.bronze_root = f"{root}/bronze"
 
     def replay(self, source: DataFrame, runs: DataFrame, **kw):
@@ -132,7 +131,7 @@ def unlanded_rows(source: DataFrame, history: DataFrame, runs: DataFrame, column
     )
     values = source.where(F.col(column).isNotNull()).select(F.col(column).alias("__v")).distinct()
     inside = (F.col("__v") > F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
-    value_run = values.join(F.broadcast(ranges), inside, "inner").select("__v", "__at")
+    value_run = values.join(ranges, inside, "inner").select("__v", "__at")
     if value_run.count() <= _MAX_BROADCAST_ROWS:
         value_run = F.broadcast(value_run)
     seen = (F.col(column) == F.col("__v")) & (F.col("loaded_at") <= F.col("__at"))
@@ -148,27 +147,6 @@ def late_row_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlanded_rows(source, pipe.control.history(), extract_runs(spark, data_dir))
 
 
-def incremental_star_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From empty gold, replay the schedule and refresh the star after every landing run.
-
-    Returns the final fact with surrogate keys swapped back to business keys.
-    """
-    pipe = ExtractPipeline(spark, new_run_dir(spark, "star_replay"))
-    gold = Warehouse(spark, f"{pipe.root}/gold")
-
-    def refresh(_result):
-        star_refresh(gold, pipe.bronze().select(*SALES_COLUMNS))
-
-    pipe.replay(car_sales_source(spark, data_dir), extract_runs(spark, data_dir), on_landed=refresh)
-    fact = gold.read("factsales")
-    for spec in DIMENSIONS:
-        dim = gold.read(spec.name).select(
-            F.col(spec.business_key), F.col(spec.surrogate_key).alias(f"__{spec.surrogate_key}")
-        )
-        fact = fact.join(dim, fact[spec.surrogate_key] == dim[f"__{spec.surrogate_key}"], "left")
-    return fact.select("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", "Revenue", "Units_Sold", "RevenuePerUnit")
-
-
 def extract_split_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen Date_ID ranges of nearly equal size for a parallel extract of the whole source."""
     return split_plan(car_sales_source(spark, data_dir), WATERMARK_COLUMN, INITIAL_WATERMARK, 16)

@@ -128,3 +128,16 @@ SELECT CAST(row_number() OVER (ORDER BY share) AS INTEGER) AS range_no,
        lag(hi, 1, 'DT00000') OVER (ORDER BY share) AS lo, hi, CAST(row_count AS BIGINT) AS row_count
 FROM shares
 """
+
+_GRAIN_SUMS = """SELECT Branch_ID, Dealer_ID, Model_ID, Date_ID,
+         CAST(SUM(Revenue) AS BIGINT) AS Revenue, CAST(SUM(Units_Sold) AS BIGINT) AS Units_Sold"""
+_SAME_GRAIN = " AND ".join(f"{{0}}.{c} IS NOT DISTINCT FROM {{1}}.{c}" for c in ("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID"))
+
+MISSED_SALES_BACKFILL_SQL = f"""
+WITH {_WATERMARK_CTE},
+late AS (SELECT DISTINCT Branch_ID, Dealer_ID, Model_ID, Date_ID FROM ({LATE_ROW_AUDIT_SQL}) a WHERE reason = 'late'),
+old AS ({_GRAIN_SUMS}, COUNT(*) AS n FROM landed GROUP BY Branch_ID, Dealer_ID, Model_ID, Date_ID),
+new AS ({_GRAIN_SUMS} FROM car_sales_source GROUP BY Branch_ID, Dealer_ID, Model_ID, Date_ID)
+SELECT late.*, old.n IS NULL AS is_new, old.Revenue AS old_revenue, old.Units_Sold AS old_units, new.Revenue, new.Units_Sold
+FROM late JOIN new ON {_SAME_GRAIN.format("late", "new")} LEFT JOIN old ON {_SAME_GRAIN.format("late", "old")}
+"""

@@ -11,10 +11,10 @@ from martkit.functions.columns import ratio
 from martkit.operators.date_parts import PartitionedFact
 from martkit.operators.members import key_lookup
 from martkit.operators.upsert import fact_upsert
-from martkit.plans.dimensions import dimension_initial, refresh_dimension
-from martkit.plans.inputs import source_as_bronze, stored_dimension, stored_fact
+from martkit.plans.dimensions import dimension_initial, refresh_dimensions
+from martkit.plans.inputs import source_as_bronze, stored_dimension, stored_dimensions, stored_fact
 from martkit.plans.silver import silver_build
-from martkit.schema import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, DIMENSIONS, FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA
+from martkit.schema import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, DIMENSIONS, FACT_COLUMNS, FACT_KEYS
 from martkit.session import new_run_dir
 from martkit.sources.tables import Warehouse
 
@@ -67,26 +67,20 @@ def fact_build(silver: DataFrame, dims: dict[str, DataFrame], target: DataFrame
     return fact_upsert(target.select(*FACT_COLUMNS), grains, FACT_KEYS, check_unique=False)
 
 
-def write_fact_upsert(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame], target: DataFrame) -> DataFrame:
-    """Upsert silver into ``target`` and write the result as the next ``factsales`` version.
+def write_fact_upsert(warehouse: Warehouse, silver: DataFrame, dims: dict[str, DataFrame], seed: DataFrame | None = None) -> DataFrame:
+    """Upsert silver into the warehouse's ``factsales`` and return the fact.
 
-    The grain rows feed the inserts, the touched date keys and the
-    anti-join that drops the replaced target rows; they are cached for the
-    write, so silver is scanned and the keys are looked up once, and
-    released afterwards.  Stored rows on untouched dates are copied without
-    a shuffle.
+    The grains are summed once into a table.  A merge then rewrites only the
+    date partitions they change; the first write merges them into ``seed``, the
+    fact as it stands elsewhere (none by default).
     """
-    grains = aggregate_to_grain(star_key_join(silver, dims)).persist()
-    try:
-        # Touched date keys are date members or NULL: at most the dimension's rows plus one.
-        dates = warehouse.row_counts.get(DIM_DATE.name)
-        bound = None if dates is None else dates + 1
-        merged = fact_upsert(
-            target.select(*FACT_COLUMNS), grains, FACT_KEYS, prune_on="dim_date_key", touched_bound=bound, check_unique=False
-        )
-        return warehouse.write(merged, "factsales")
-    finally:
-        grains.unpersist()
+    grains = warehouse.write(aggregate_to_grain(star_key_join(silver, dims)), "fact_grains")
+    fact = PartitionedFact(warehouse)
+    if fact.exists():
+        fact.merge(grains)
+    else:
+        fact.load(grains if seed is None else fact_upsert(seed.select(*FACT_COLUMNS), grains, FACT_KEYS, check_unique=False))
+    return fact.read()
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,33 +102,20 @@ def fact_build_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.write(fact_build(silver, dims, mode="overwrite"), "factsales")
 
 
-def _refresh_stored_dimensions(warehouse: Warehouse, silver: DataFrame, data_dir: str) -> dict[str, DataFrame]:
-    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        written = pool.map(
-            lambda spec: refresh_dimension(warehouse, silver, spec, seed=stored_dimension(warehouse.spark, data_dir, spec)), DIMENSIONS
-        )
-        return dict(zip([spec.name for spec in DIMENSIONS], written))
-
-
 def fact_build_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored dimensions from silver, then upsert silver into the stored fact."""
     silver = _silver(spark, data_dir)
     warehouse = Warehouse(spark, new_run_dir(spark, "fact_upsert"))
-    dims = _refresh_stored_dimensions(warehouse, silver, data_dir)
-    target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=stored_fact(spark, data_dir))
-    return write_fact_upsert(warehouse, silver, dims, target)
+    dims = refresh_dimensions(warehouse, silver, stored_dimensions(spark, data_dir))
+    return write_fact_upsert(warehouse, silver, dims, stored_fact(spark, data_dir))
 
 
 def fact_refresh_by_date_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert silver into the stored fact, rewriting only the date partitions whose rows change."""
     silver = _silver(spark, data_dir)
     warehouse = Warehouse(spark, new_run_dir(spark, "fact_parts"))
-    fact = PartitionedFact(warehouse)
-    fact.load(stored_fact(spark, data_dir))
-    dims = _refresh_stored_dimensions(warehouse, silver, data_dir)
-    # The grains are read several times, so they are summed once into a table.
-    fact.merge(warehouse.write(aggregate_to_grain(star_key_join(silver, dims)), "fact_grains"))
-    return fact.read()
+    PartitionedFact(warehouse).load(stored_fact(spark, data_dir))
+    return write_fact_upsert(warehouse, silver, refresh_dimensions(warehouse, silver, stored_dimensions(spark, data_dir)))
 
 
 def key_lookup_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:

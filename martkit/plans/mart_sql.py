@@ -177,3 +177,46 @@ WHERE NOT EXISTS (
     AND g.dim_model_key IS NOT DISTINCT FROM f.dim_model_key
     AND g.dim_date_key IS NOT DISTINCT FROM f.dim_date_key)
 """
+
+# The same upsert when only sales above the star's newest date count.
+INCREMENTAL_BATCH_REFRESH_SQL = FACT_BUILD_UPSERT_SQL.replace(
+    "FROM car_sales_source",
+    "FROM (SELECT * FROM car_sales_source"
+    " WHERE Date_ID > COALESCE((SELECT MAX(Date_ID) FROM stored_dim_date), 'DT00000')) batch",
+)
+
+
+def _repaired_dimension_sql(spec: DimensionSpec) -> str:
+    """CTEs: the repaired dimension, and every removed key with the one that replaces it."""
+    name, bk, key = spec.name, spec.business_key, spec.surrogate_key
+    return f"""
+least_{name} AS (SELECT {bk}, MIN({key}) AS kept FROM stored_{name} WHERE {bk} IS NOT NULL GROUP BY {bk}),
+repaired_{name} AS (SELECT s.* FROM stored_{name} s JOIN least_{name} l ON s.{bk} = l.{bk} AND s.{key} = l.kept),
+keys_{name} AS (SELECT s.{key} AS removed, l.kept FROM stored_{name} s LEFT JOIN least_{name} l ON s.{bk} = l.{bk}
+                WHERE l.kept IS NULL OR s.{key} <> l.kept)"""
+
+
+def _gold_key_repair_sql() -> str:
+    refreshed = FACT_BUILD_UPSERT_SQL.replace("FROM stored_fact f", "FROM repaired_fact f")
+    keys = []
+    for spec in (DIM_DEALER, DIM_BRANCH, DIM_MODEL, DIM_DATE):
+        name, key = spec.name, spec.surrogate_key
+        refreshed = refreshed.replace(f"FROM stored_{name}", f"FROM repaired_{name}")
+        # New keys start above the greatest key that the dimension held before.
+        refreshed = refreshed.replace(f"COALESCE(MAX({key}), 0) AS mk FROM s", f"COALESCE(MAX({key}), 0) AS mk FROM stored_{name}")
+        keys.append(f"CASE WHEN {name}.removed IS NULL THEN f.{key} ELSE {name}.kept END AS {key}")
+    joins = " ".join(f"LEFT JOIN keys_{s.name} {s.name} ON f.{s.surrogate_key} = {s.name}.removed" for s in (DIM_DEALER, DIM_BRANCH, DIM_MODEL, DIM_DATE))
+    dims = ",".join(map(_repaired_dimension_sql, (DIM_DEALER, DIM_BRANCH, DIM_MODEL, DIM_DATE)))
+    return f"""
+WITH {dims},
+pointed AS (SELECT f.Revenue, f.Units_Sold, {', '.join(keys)} FROM stored_fact f {joins}),
+summed AS (SELECT CAST(SUM(Revenue) AS BIGINT) AS Revenue, CAST(SUM(Units_Sold) AS BIGINT) AS Units_Sold,
+                  dim_dealer_key, dim_branch_key, dim_model_key, dim_date_key
+           FROM pointed GROUP BY dim_dealer_key, dim_branch_key, dim_model_key, dim_date_key),
+repaired_fact AS (SELECT *, CASE WHEN Units_Sold = 0 THEN NULL ELSE CAST(Revenue AS DOUBLE) / CAST(Units_Sold AS DOUBLE) END AS RevenuePerUnit
+                  FROM summed)
+SELECT * FROM ({refreshed}) refreshed
+"""
+
+
+GOLD_KEY_REPAIR_SQL = _gold_key_repair_sql()

@@ -1,8 +1,9 @@
 """One-call refresh of the whole star: silver, then four dimensions, then the fact.
 
 Dimensions are written before the fact, so a fact row never points at a
-key that was not stored.  Each table is written as a new version; when a
-step fails, the earlier versions stay current and readable.
+key that was not stored.  Silver and the dimensions are written as new
+versions, and the fact gets new files for the date partitions that change;
+when a step fails, the earlier tables stay current and readable.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.compare import multiset_differs
-from martkit.plans.dimensions import refresh_dimension
+from martkit.plans.dimensions import refresh_dimensions
 from martkit.plans.facts import write_fact_upsert
 from martkit.plans.inputs import source_as_bronze, stored_dimensions, stored_fact
 from martkit.plans.silver import silver_build
-from martkit.schema import DIMENSION_LABELS, DIMENSIONS, FACT_SCHEMA
+from martkit.schema import DIMENSION_LABELS, DIMENSIONS
 from martkit.session import new_run_dir
 from martkit.sources.tables import Warehouse
 
@@ -28,31 +29,21 @@ def star_refresh(
     warehouse: Warehouse,
     bronze: DataFrame,
     seeds: dict[str, DataFrame] | None = None,
-    parallel_dimensions: bool = True,
     database: str | None = None,
 ) -> dict[str, DataFrame]:
     """Refresh silver, the four dimensions and the fact; return the written tables.
 
     ``seeds`` stands in for tables the warehouse does not hold yet (stored
     state from elsewhere); without a seed a missing table is empty.  The
-    four dimension refreshes are independent and run as concurrent Spark
-    jobs when ``parallel_dimensions`` is set.  With ``database`` every table
-    is also registered in the session catalog as ``database.<table>``,
+    four dimension refreshes run as concurrent Spark jobs.  With ``database``
+    every table is also registered in the session catalog as ``database.<table>``,
     pointing at its newest version, once all tables are written.
     """
     seeds = seeds or {}
     silver = warehouse.write(silver_build(bronze), "silver")
-
-    def refresh(spec):
-        return spec.name, refresh_dimension(warehouse, silver, spec, seed=seeds.get(spec.name))
-
-    if parallel_dimensions:
-        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-            dims = dict(pool.map(refresh, DIMENSIONS))
-    else:
-        dims = dict(refresh(spec) for spec in DIMENSIONS)
-    target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=seeds.get("factsales"))
-    fact = write_fact_upsert(warehouse, silver, dims, target)
+    dims = refresh_dimensions(warehouse, silver, seeds)
+    fact = write_fact_upsert(warehouse, silver, dims, seeds.get("factsales"))
+    warehouse.row_counts["factsales"] = fact.count()
     if database:
         for name in STAR_TABLES:
             warehouse.register(name, database)

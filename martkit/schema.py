@@ -93,6 +93,9 @@ DIMENSIONS = (DIM_BRANCH, DIM_DEALER, DIM_MODEL, DIM_DATE)
 # Short names used in reports about the stored dimensions.
 DIMENSION_LABELS = {"dim_branch": "branch", "dim_dealer": "dealer", "dim_model": "model", "dim_date": "date"}
 
+# The business keys that the fact's surrogate keys stand for.
+BUSINESS_GRAIN = ("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID")
+
 FACT_MEASURES = ("Revenue", "Units_Sold", "RevenuePerUnit")
 # The fact grain, in stored column order.
 FACT_KEYS = ("dim_dealer_key", "dim_branch_key", "dim_model_key", "dim_date_key")

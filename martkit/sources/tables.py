@@ -156,20 +156,26 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.row_counts[name] = int(counter.get["rows"])
-        return parquet_scan(self.spark, path)
+        return parquet_scan(self.spark, path, df.schema)
 
     def register(self, name: str, database: str) -> str:
         """Point catalog table ``database.name`` at the current version.
 
         The table is created at its path when it does not exist yet, and
-        moved to the newest version otherwise.
+        moved to the newest version otherwise.  A partitioned table is always
+        created anew, as the catalog keeps a path for each partition; only the
+        catalog's entry is dropped, never the files.
         """
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no committed version")
         qualified = f"{database}.{name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        if self.spark.catalog.tableExists(qualified):
+        if any("=" in folder for folder in self.files.list_dirs(path)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+            self.spark.catalog.recoverPartitions(qualified)
+        elif self.spark.catalog.tableExists(qualified):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {qualified}")
         else:

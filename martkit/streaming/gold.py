@@ -18,12 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.plans.dimensions import merge_members
 from martkit.plans.facts import write_fact_upsert
 from martkit.functions.columns import model_category, ratio
-from martkit.schema import DIM_BRANCH, DIM_DEALER, DIM_MODEL, DIMENSIONS, FACT_SCHEMA, DimensionSpec
+from martkit.schema import BUSINESS_GRAIN, DIM_BRANCH, DIM_DEALER, DIM_MODEL, DIMENSIONS, DimensionSpec
 from martkit.sources.tables import Warehouse
 from martkit.streaming.common import land_batch, run
 
-BUSINESS_GRAIN = ("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID")
-
 
 def _latest(spec: DimensionSpec) -> F.Column:
     return F.max(F.struct(F.col(spec.recency).alias("r"), *[F.col(a).alias(a) for a in spec.attributes]))
@@ -120,7 +118,6 @@ def upsert_fact_stream(
         batch = land_batch(batch, f"{warehouse.root}/_batches/factsales", batch_id)
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
             dims = dict(zip([s.name for s in DIMENSIONS], pool.map(lambda s: refresh(s, batch), DIMENSIONS)))
-        target = warehouse.read("factsales", schema=FACT_SCHEMA, seed=seeds.get("factsales"))
-        write_fact_upsert(warehouse, batch.withColumn("RevenuePerUnit", ratio("Revenue", "Units_Sold")), dims, target)
+        write_fact_upsert(warehouse, batch.withColumn("RevenuePerUnit", ratio("Revenue", "Units_Sold")), dims, seeds.get("factsales"))
 
     return run(grains.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)

@@ -1,6 +1,9 @@
-"""A merge rewrites only the date partitions it changes."""
+"""A merge rewrites only the date partitions it changes, and can be stopped anywhere."""
+
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.operators.date_parts import PartitionedFact
 from martkit.schema import FACT_SCHEMA
@@ -18,6 +21,15 @@ def content(fact):
     return sorted(((r.Revenue, r.dim_date_key) for r in fact.read().collect()), key=str)
 
 
+def files(fact):
+    """The data files of every partition."""
+    found = defaultdict(set)
+    path = fact.warehouse.current_path(fact.name)
+    for part, name in fact.warehouse.spark.read.parquet(path).select("date_part", F.col("_metadata.file_name")).distinct().collect():
+        found[part].add(name)
+    return dict(found)
+
+
 @pytest.fixture
 def fact(spark):
     fact = PartitionedFact(Warehouse(spark, new_run_dir(spark, "parts")), dates_per_part=10)
@@ -26,13 +38,13 @@ def fact(spark):
 
 
 def test_unchanged_partitions_keep_their_files(spark, fact):
-    before = fact.paths()
+    before = files(fact)
     grains = rows(spark, (6, 12), (8, None), (9, 25))
     assert fact.merge(grains) == {-1, 2}
-    after = fact.paths()
+    after = files(fact)
     assert {p for p in after if after[p] == before.get(p)} == {0, 1}
     assert content(fact) == sorted([(5, 1), (5, 1), (6, 12), (8, None), (9, 25)], key=str)
-    assert fact.merge(grains) == set() and fact.paths() == after
+    assert fact.merge(grains) == set() and files(fact) == after
 
 
 def test_stored_repeats_of_a_merged_grain_become_one(spark, fact):
@@ -43,8 +55,8 @@ def test_stored_repeats_of_a_merged_grain_become_one(spark, fact):
 def test_failed_merge_leaves_the_fact_readable(spark, fact, monkeypatch):
     before = content(fact)
 
-    def fail(*_):
-        raise OSError("stopped before the new list was written")
+    def fail(*_, **__):
+        raise OSError("stopped before the new rows were staged")
 
     monkeypatch.setattr(fact.warehouse, "write", fail)
     with pytest.raises(OSError):
@@ -52,6 +64,18 @@ def test_failed_merge_leaves_the_fact_readable(spark, fact, monkeypatch):
     assert content(fact) == before
 
 
+def test_merge_stopped_while_replacing_partitions_is_finished_by_the_next_reader(spark, fact, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(fact.warehouse.files, "mkdirs", lambda path: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            fact.merge(rows(spark, (1, 1), (2, 40)))
+    # As if the replaced partition had been removed and its new files were not in place yet.
+    again = PartitionedFact(Warehouse(spark, fact.warehouse.root), dates_per_part=10)
+    path = again.warehouse.current_path("factsales")
+    assert again.warehouse.files.rename(f"{path}/date_part=4", f"{again.warehouse.root}/lost")
+    assert content(again) == sorted([(1, 1), (6, 12), (7, None), (2, 40)], key=str)
+
+
 def test_empty_fact_and_empty_merge(spark):
     fact = PartitionedFact(Warehouse(spark, new_run_dir(spark, "parts")))
     assert fact.merge(rows(spark)) == set() and content(fact) == []

@@ -6,7 +6,7 @@ query promises (the units report, the preview) are checked separately.
 
 import pytest
 
-from martkit.plans import audits, dimensions, extracts, extracts_sql, facts, feed_checks, mart_sql, reports, silver, star
+from martkit.plans import audits, backfill, dimensions, extracts, extracts_sql, facts, feed_checks, live, mart_sql, repair, reports, silver, star
 from tests.duck import assert_same_rows, duck_rows
 
 CASES = [
@@ -30,6 +30,9 @@ CASES = [
     (facts.fact_build_overwrite_job, mart_sql.FACT_BUILD_OVERWRITE_SQL),
     (facts.fact_build_upsert_job, mart_sql.FACT_BUILD_UPSERT_SQL),
     (facts.fact_refresh_by_date_partition_job, mart_sql.FACT_BUILD_UPSERT_SQL),
+    (live.incremental_batch_refresh_job, mart_sql.INCREMENTAL_BATCH_REFRESH_SQL),
+    (repair.gold_key_repair_job, mart_sql.GOLD_KEY_REPAIR_SQL),
+    (backfill.missed_sales_backfill_job, extracts_sql.MISSED_SALES_BACKFILL_SQL),
     (star.star_refresh_job, extracts_sql.STAR_REFRESH_SQL),
     (star.star_refresh_rerun_job, extracts_sql.STAR_REFRESH_RERUN_SQL),
     (star.gold_key_integrity_job, extracts_sql.GOLD_KEY_INTEGRITY_SQL),
@@ -40,7 +43,7 @@ CASES = [
     (extracts.bronze_inventory_job, extracts_sql.BRONZE_INVENTORY_SQL),
     (extracts.extract_split_plan_job, extracts_sql.EXTRACT_SPLIT_PLAN_SQL),
     (extracts.late_row_audit_job, extracts_sql.LATE_ROW_AUDIT_SQL),
-    (extracts.incremental_star_replay_job, extracts_sql.INCREMENTAL_STAR_REPLAY_SQL),
+    (live.incremental_star_replay_job, extracts_sql.INCREMENTAL_STAR_REPLAY_SQL),
     (audits.duplicate_load_audit_job, audits.DUPLICATE_LOAD_AUDIT_SQL),
     (audits.member_name_conflicts_job, audits.MEMBER_NAME_CONFLICTS_SQL),
     (audits.null_key_audit_job, audits.NULL_KEY_AUDIT_SQL),
