@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 TREES = 48
 BITS = 24
-HITS_PER_ROW = 1.2  # rows met in all trees together, as a share of the rows searched
+HITS_PER_ROW = 0.8  # rows met in all trees together, as a share of the rows searched
+ROWS_PER_NEIGHBOUR = 10  # rows met at least, for each neighbour wanted
 ROWS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 2048
 
@@ -44,18 +45,28 @@ class PrefixForest:
         self.order = strings.argsort(axis=1, kind="stable")
         self.sorted = np.take_along_axis(strings, self.order, axis=1)
 
-    def candidates(self, queries: np.ndarray, hits: float) -> Iterable[np.ndarray]:
-        """Rows met by each query once the common prefix is short enough for `hits` hits, or empty."""
+    def candidates(self, queries: np.ndarray, own: np.ndarray, hits: float, least: int) -> Iterable[np.ndarray]:
+        """Rows met by each query once the common prefix is short enough for `hits` hits and `least` rows.
+
+        `own` counts the rows of the block that are the query itself: they match
+        in every tree, but don't count.
+        """
         strings = hash_strings(queries, self.trees)
         free = np.arange(BITS + 1)  # bits left open, from the whole string to no bit at all
         low = strings[:, :, None] >> free << free
         first = np.stack([np.searchsorted(s, q) for s, q in zip(self.sorted, low)])
         last = np.stack([np.searchsorted(s, q) for s, q in zip(self.sorted, low + (1 << free))])
-        level = ((last - first).sum(axis=0) >= min(hits, len(self.vectors) * self.trees)).argmax(axis=1)
+        others = len(self.vectors) - own
+        enough = np.minimum(hits, others * self.trees)
+        level = ((last - first).sum(axis=0) - (own * self.trees)[:, None] >= enough[:, None]).argmax(axis=1)
         for i, x in enumerate(level):
             met = np.zeros(len(self.vectors), bool)
-            for tree in range(self.trees):
-                met[self.order[tree, first[tree, i, x] : last[tree, i, x]]] = True
+            while True:
+                for tree in range(self.trees):
+                    met[self.order[tree, first[tree, i, x] : last[tree, i, x]]] = True
+                if x == BITS or met.sum() - own[i] >= min(least, others[i]):
+                    break
+                x += 1
             yield np.flatnonzero(met)
 
 
@@ -66,7 +77,8 @@ def nearest_in_block(rows: pa.Table, queries: pa.Table, k: int, hits_per_row: fl
     if len(ids) and len(query_ids):
         vectors, wanted = (np.stack(t["vector"].to_numpy()).astype(np.float64) for t in (rows, queries))
         forest = PrefixForest(vectors)
-        for query_id, query, met in zip(query_ids, wanted, forest.candidates(wanted, hits_per_row * len(ids))):
+        own = np.array([np.count_nonzero(ids == query_id) for query_id in query_ids])
+        for query_id, query, met in zip(query_ids, wanted, forest.candidates(wanted, own, hits_per_row * len(ids), ROWS_PER_NEIGHBOUR * k)):
             met = met[ids[met] != query_id]
             # Row-wise sums give equal vectors equal scores, so ties stay ties.
             scores = (vectors[met] * query).sum(axis=1) / (forest.norms[met] * np.sqrt(np.square(query).sum()))
@@ -99,7 +111,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, hits_pe
     a few thousand, each with a forest of its own, and blocks of queries visit
     every block of rows.  So memory is bounded and a very common vector is spread
     over all blocks.  Vectors without any structure, the hardest case, need
-    `hits_per_row` above 1 for a recall above 0.9; clustered ones far less.
+    `hits_per_row` of about 0.6 for a recall above 0.9; clustered ones far less.
+    An empty table gives an empty result.
     """
     vectors = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).withColumn("size", F.size("vector"))
     queries = vectors.where(is_query)
