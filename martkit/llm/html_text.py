@@ -39,10 +39,17 @@ ENDED_BY = {
     "template": frozenset(),
 }
 INLINE = frozenset("a abbr b big bdi bdo br cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-CONTAINERS = frozenset("article aside body div dl fieldset figure footer form header main nav ol section table ul".split())
+CONTAINERS = frozenset("article aside blockquote body div dl fieldset figure footer form header li main nav ol section table ul".split())
 ASIDE_TAGS = frozenset("aside footer header nav".split())
-# Words in class, id or role that name parts beside the main text.
-ASIDE_NAMES = re.compile(
+# Words that begin or end the class, id or role of parts beside the main text.
+ASIDE_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav\w*|newsletter"
+    r"|notices?|pagination|popup|promo\w*|related|replies|reply|respond|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+)
+ASIDE_NAME = re.compile(
+    rf"(?!(?:has|no|with|without)[_-])(?:{ASIDE_WORDS}(?:[_-].*)?|.*[_-]{ASIDE_WORDS}|share(?:[_-](?:bar|buttons?|icons?|links?|tools?))?)", re.IGNORECASE
+)
+NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav\w*|newsletter"
     r"|notices?|pagination|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -69,15 +76,23 @@ LABELLED_BLOCKS = (
 )
 
 
+def _names_aside(attributes: str) -> bool:
+    """Whether a class, id or role says that an element stands beside the main text."""
+    return any(ASIDE_NAME.fullmatch(name) for value in NAMES.findall(attributes) for name in value.strip("\"'").split())
+
+
 class _Blocks:
     """Collects the flat text blocks of one page."""
 
     def __init__(self) -> None:
         self.blocks: list[list] = []  # text, words, link density, beside the main text, in the article
         self.parts: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, beside the main text, in the article, number of its form or 0
+        # Tag, beside the main text by a tag or by a name, in the article, number of its form or 0.
+        self.open: list[tuple[str, bool, bool, bool, int]] = []
+        self.named = False  # the current block itself, by the name of its paragraph or heading
         self.forms: list[int] = []  # of each block
         self.n_forms = 0
+        self.has_article = False
         self.links = 0
 
     def end_block(self) -> None:
@@ -85,10 +100,19 @@ class _Blocks:
         if text:
             words = text.count(" ") + 1
             linked = sum(len(part.split()) for part, link in self.parts if link)
-            beside, article, form = self.open[-1][1:] if self.open else (False, False, 0)
-            self.blocks.append([text, words, min(1.0, linked / words), beside, article])
+            by_tag, by_name, article, form = self.open[-1][1:] if self.open else (False, False, False, 0)
+            self.blocks.append([text, words, min(1.0, linked / words), by_tag or by_name or self.named, article])
             self.forms.append(form)
-        self.parts = []
+        self.parts, self.named = [], False
+
+    def close(self, name: str, within: frozenset[str] = frozenset()) -> None:
+        """End the innermost open element of that name, unless one of `within` is met first."""
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] == name:
+                del self.open[at:]
+            elif self.open[at][0] not in within:
+                continue
+            return
 
     def tag(self, name: str, closing: bool, attributes: str) -> None:
         if name == "a":
@@ -100,20 +124,23 @@ class _Blocks:
         self.end_block()
         self.links = 0
         if name not in CONTAINERS:
-            return
-        if closing:
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] == name:
-                    del self.open[at:]
-                    break
+            self.named = not closing and _names_aside(attributes)
+        elif closing:
+            self.close(name)
         elif not attributes.endswith("/"):
-            beside, article, form = self.open[-1][1:] if self.open else (False, False, 0)
-            if name in ("article", "main"):
-                form = 0
-            elif name == "form" and not form:
-                form = self.n_forms = self.n_forms + 1
-            named = name not in ("body", "main", "article") and any(ASIDE_NAMES.search(m.strip("\"'")) for m in NAMES.findall(attributes))
-            self.open.append((name, beside or name in ASIDE_TAGS or named, article or name in ("article", "main"), form))
+            if name == "li":
+                self.close(name, within=frozenset(["ol", "ul"]))
+            by_tag, by_name, article, form = self.open[-1][1:] if self.open else (False, False, False, 0)
+            if name == "main" or (name == "article" and not by_tag and not self.has_article):
+                # Here the main text begins, whatever the names of the parts around it.
+                self.has_article = self.has_article or name == "article"
+                by_name, article, form = False, True, 0
+            else:
+                by_name = by_name or (name != "body" and _names_aside(attributes))
+                article = article or name == "article"
+                if name == "form" and not form:
+                    form = self.n_forms = self.n_forms + 1
+            self.open.append((name, by_tag or name in ASIDE_TAGS, by_name, article, form))
 
     def mark_forms(self) -> None:
         """Blocks of a form stand beside the main text, unless the form holds most of the page's words."""
@@ -214,7 +241,10 @@ def is_main(tree: tuple | int, row: tuple[float, ...]) -> bool:
 def extract_main_text(pages: DataFrame, html: str = "html", tree: tuple | None = None) -> DataFrame:
     """Add ``text``: the main text of each page, its blocks joined by one space.
 
-    A missing or empty page, or one without main text, gives an empty string.
+    A missing or empty page, or one without main text, gives an empty string; an
+    empty table gives an empty table.  The header of an article (its title and
+    author lines, if marked as a header) counts as beside the text.  A column
+    that is called ``text`` already is replaced.
     """
     tree = tree or train_block_tree(pages.sparkSession)
 
