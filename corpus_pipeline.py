@@ -16,6 +16,8 @@ from martkit.llm.quality_rules import quality_rules
 from martkit.llm.repeated_passages import remove_repeated_passages
 from martkit.llm.simhash import simhash_dedup
 
+PASSAGE_BYTES = 240  # what just over 50 words take if they are short: under four letters and a blank each
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a source that nearly always does."""
@@ -28,11 +30,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur more than once; a document of which nothing remains goes.
+    """Cut passages of over 50 words that occur more than once; a document of which nothing remains goes.
 
     A cut may fall inside a character; what is left of it becomes a replacement mark.
     """
-    cut = remove_repeated_passages(docs).where(F.col("removed").isNull() | (F.octet_length("kept") > 0))
+    cut = remove_repeated_passages(docs, length=PASSAGE_BYTES).where(F.col("removed").isNull() | (F.octet_length("kept") > 0))
     text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
     return _measured(cut.select(*(text.alias(name) if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns)))
 
