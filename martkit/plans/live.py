@@ -22,7 +22,7 @@ from martkit.plans.inputs import car_sales_source, extract_runs, stored_dimensio
 from martkit.plans.silver import silver_build
 from martkit.schema import BUSINESS_GRAIN, DIMENSIONS, FACT_SCHEMA, INITIAL_WATERMARK, SALES_COLUMNS, SALES_SCHEMA, WATERMARK_COLUMN
 from martkit.session import new_run_dir
-from martkit.sources.feed import numbered_lines, parse_feed
+from martkit.sources.feed import parse_feed, text_lines
 from martkit.sources.tables import Warehouse, empty_frame, parquet_scan
 
 
@@ -97,7 +97,7 @@ def initial_load(spark: SparkSession, files: str, root: str) -> LiveStar:
     """
     tables = Warehouse(spark, f"{root}/source")
     if not tables.exists("car_sales_source"):
-        rows, quarantine = parse_feed(numbered_lines(spark, files))
+        rows, quarantine = parse_feed(text_lines(spark, files))
         if not tables.exists("quarantine"):
             tables.write(quarantine, "quarantine")
         tables.write(rows, "car_sales_source")

@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 
 from martkit.functions.columns import integer_text_ok, parse_integer
 from martkit.functions.csv import csv_fields, strip_line_end
+from martkit.operators.typing import typed_mapping
 from martkit.schema import NUMERIC_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
+from martkit.session import new_run_dir
 
 FIELD_COUNT = len(SALES_COLUMNS)
 
@@ -71,23 +73,35 @@ def with_line_source(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give every physical line its 1-based number in its file.
+def _positioned(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("__pos", F.monotonically_increasing_id())
 
-    ``lines`` comes from ``with_line_source`` and holds whole files.  No
-    single task sees a whole file: each split counts its own lines and
-    learns its offset from the splits before it in the same file.
-    """
-    raw = lines.withColumn("__pos", F.monotonically_increasing_id())
+
+def _splits(raw: DataFrame) -> DataFrame:
+    """Per file split: its number of lines, the position of the first, and the lines before it in the file."""
     splits = raw.groupBy(F.col("__path").alias("__p"), F.col("__block").alias("__b")).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first")
     )
     # One row per file split: bounded by the input size over the split size.
     earlier = Window.partitionBy("__p").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    return splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+
+
+def _line_no(raw: DataFrame, splits: DataFrame) -> DataFrame:
+    """``raw`` with the 1-based number of every line in its file."""
     joined = raw.join(splits, (raw["__path"] == splits["__p"]) & (raw["__block"] == splits["__b"]), "inner")
-    line_no = F.col("__before") + (F.col("__pos") - F.col("__first")) + 1
-    return joined.select("feed_file", "__path", line_no.cast("long").alias("line_no"), "line")
+    return joined.withColumn("line_no", (F.col("__before") + (F.col("__pos") - F.col("__first")) + 1).cast("long"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give every physical line its 1-based number in its file.
+
+    ``lines`` comes from ``with_line_source`` and holds whole files.  No
+    single task sees a whole file: each split counts its own lines and
+    learns its offset from the splits before it in the same file.
+    """
+    raw = _positioned(lines)
+    return _line_no(raw, _splits(raw)).select("feed_file", "__path", "line_no", "line")
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -144,17 +158,16 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed(fields: F.Column, header: F.Column) -> list[F.Column]:
-    """The 12 typed columns, each taken from the field its header names."""
-    out = []
-    for f in SALES_SCHEMA.fields:
-        pos = F.array_position(header, f.name).cast("int")
-        text = F.when(pos > 0, F.try_element_at(fields, pos))
-        if f.name in NUMERIC_COLUMNS:
-            out.append(parse_integer(text, NUMERIC_COLUMNS[f.name]).alias(f.name))
-        else:
-            out.append(text.cast("string").alias(f.name))
-    return out
+def _named_texts(fields: F.Column, header: F.Column) -> list[F.Column]:
+    """The 12 columns as text, each taken from the field its header names."""
+    positions = {c: F.array_position(header, c).cast("int") for c in SALES_COLUMNS}
+    return [F.when(at > 0, F.try_element_at(fields, at)).alias(c) for c, at in positions.items()]
+
+
+_MAPPINGS = [(f.name, f.name, f.dataType.simpleString()) for f in SALES_SCHEMA.fields]
+
+# Files whose headers are sent to every task; more of them are joined by a shuffle.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 class StrictLoadError(ValueError):
@@ -162,26 +175,36 @@ class StrictLoadError(ValueError):
 
 
 def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split numbered lines into typed rows and quarantined lines.
+    """Split the lines of whole files into typed rows and quarantined lines.
 
-    Line 1 of each file is its header, and columns map by header name.
-    Blank lines are skipped; a line without exactly 12 fields is
-    quarantined.  Numbers convert after trimming blanks; anything else
-    becomes NULL.  Returns ``(rows, quarantine)``.
+    ``lines`` comes from ``with_line_source``.  Line 1 of each file is its
+    header, and columns map by header name.  Blank lines are skipped; a line
+    without exactly 12 fields is quarantined.  Numbers convert after trimming
+    blanks; anything else becomes NULL.  Returns ``(rows, quarantine)``.
+
+    Good lines stay where they were read: they meet only a small table of
+    headers, one row per file.  Line numbers are worked out for quarantined
+    lines alone.
     """
-    parsed = lines.select("*", csv_fields(F.col("line")).alias("__fields"))
-    headers = parsed.where(F.col("line_no") == 1).select(
-        F.col("__path").alias("__hpath"), F.col("__fields").alias("__header")
-    ).dropDuplicates(["__hpath"])
-    data = parsed.where((F.col("line_no") > 1) & (strip_line_end(F.col("line")) != ""))
+    spark = lines.sparkSession
+    run = new_run_dir(spark, "feed")
+    raw = _positioned(lines)
+    _splits(raw).write.parquet(f"{run}/splits")
+    splits = spark.read.parquet(f"{run}/splits")
+    first = splits.where(F.col("__b") == 0).select("__p", F.col("__first").alias("__head"))
+    few = first.count() <= MAX_BROADCAST_FILES
+    headers = raw.join(F.broadcast(first) if few else first, (F.col("__path") == F.col("__p")) & (F.col("__pos") == F.col("__head")))
+    headers.select("__p", "__head", csv_fields(F.col("line")).alias("__header")).write.parquet(f"{run}/headers")
+    headers = spark.read.parquet(f"{run}/headers")
+
+    data = raw.join(F.broadcast(headers) if few else headers, F.col("__path") == F.col("__p")).drop("__p")
+    data = data.where((F.col("__pos") != F.col("__head")) & (strip_line_end(F.col("line")) != ""))
+    data = data.select("*", csv_fields(F.col("line")).alias("__fields"))
     complete = F.size("__fields") == FIELD_COUNT
-    good = keep_where(data, complete, [F.col("__path"), F.col("__fields")])
-    rows = good.join(headers, good["__path"] == headers["__hpath"], "inner").select(
-        *_typed(F.col("__fields"), F.col("__header"))
-    )
-    quarantine = keep_where(
-        data, ~complete, [F.col("feed_file"), F.col("line_no"), F.lit("field_count").alias("reason"), F.col("line")]
-    )
+    good = keep_where(data, complete, [F.col("__fields"), F.col("__header")])
+    rows = typed_mapping(good.select(*_named_texts(F.col("__fields"), F.col("__header"))), _MAPPINGS, on_error="null")
+    bad = keep_where(data, ~complete, [F.col(c) for c in ("feed_file", "__path", "__block", "__pos", "line")])
+    quarantine = _line_no(bad, splits).select("feed_file", "line_no", F.lit("field_count").alias("reason"), "line")
     return rows, quarantine
 
 
@@ -192,9 +215,9 @@ def load_lines(
     strict: bool = False,
     mode: str = "append",
 ) -> DataFrame:
-    """Parse numbered lines and write typed rows and quarantined lines (see ``load_feed``)."""
+    """Parse the lines of whole files and write typed rows and quarantined lines (see ``load_feed``)."""
     if strict:
-        bad = validate_lines(lines).limit(1).collect()
+        bad = validate_lines(number_lines(lines)).limit(1).collect()
         if bad:
             raise StrictLoadError(f"{bad[0]['feed_file']} line {bad[0]['line_no']}: {bad[0]['reason']}")
     rows, quarantine = parse_feed(lines)
@@ -218,4 +241,4 @@ def load_feed(
     ``validate_lines`` rejects fails the load before anything is written.
     Returns the rows this load appended.
     """
-    return load_lines(numbered_lines(spark, path), table_path, quarantine_path, strict=strict)
+    return load_lines(text_lines(spark, path), table_path, quarantine_path, strict=strict)

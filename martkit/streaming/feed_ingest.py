@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.sources.feed import load_lines, number_lines, with_line_source
+from martkit.sources.feed import load_lines, with_line_source
 from martkit.streaming.common import batch_path, file_stream, read_batches, run
 
 
@@ -20,7 +20,7 @@ def ingest_feed(
 ) -> StreamingQuery:
     """Load every file that arrives in ``watch_dir``, each exactly once.
 
-    A file is read whole within one micro-batch, numbered and parsed as a
+    A file is read whole within one micro-batch and parsed as a
     batch load would; typed rows and quarantined lines go to one folder
     per micro-batch, which a replay after a failure overwrites.  A file
     re-sent under a new name is a new file and loads again.
@@ -28,8 +28,7 @@ def ingest_feed(
     lines = with_line_source(file_stream(spark, watch_dir, "text", max_files_per_trigger=max_files_per_trigger))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(batch)
-        load_lines(numbered, batch_path(table_path, batch_id), batch_path(quarantine_path, batch_id), mode="overwrite")
+        load_lines(batch, batch_path(table_path, batch_id), batch_path(quarantine_path, batch_id), mode="overwrite")
 
     return run(lines.writeStream.foreachBatch(load), checkpoint, available_now)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martkit.plans.feed_checks import feed_file_summary
 from martkit.session import new_run_dir
 from martkit.schema import SALES_COLUMNS
-from martkit.sources.feed import StrictLoadError, csv_scan, load_feed, numbered_lines, validate_lines
+from martkit.sources.feed import StrictLoadError, csv_scan, load_feed, numbered_lines, parse_feed, text_lines, validate_lines
 from martkit.sources.tables import HadoopFiles
 
 HEADER = "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,BranchName,DealerName,Product_Name"
@@ -95,6 +95,31 @@ def test_validation_reasons_and_summary(spark):
     assert summary["b.csv"].resent_of is None and summary["a.csv"].resent_of is None
 
 
+def test_good_lines_are_not_shuffled(spark, files):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows, _ = parse_feed(text_lines(spark, files))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+def test_columns_follow_the_header_of_their_file_in_every_split(spark):
+    turned = ",".join(reversed(HEADER.split(",")))
+    lines = [",".join(reversed(f"B{i},D1,M,{i},1,DT00001,1,1,2020,N,D,P".split(","))) for i in range(300)]
+    files = write_files(spark, {"a.csv": [turned, *lines, "bad", *lines], "b.csv": [HEADER, "", GOOD[0]]})
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        rows, quarantine = parse_feed(text_lines(spark, files))
+        assert rows.where("Branch_ID = concat('B', Revenue)").count() == 600 and rows.count() == 601
+        assert [tuple(r) for r in quarantine.collect()] == [("a.csv", 302, "field_count", "bad")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_loading_twice_appends_twice(spark, files):
     run = new_run_dir(spark, "twice")
     load_feed(spark, files, f"{run}/src", f"{run}/q")
