@@ -220,3 +220,20 @@ SELECT * FROM ({refreshed}) refreshed
 
 
 GOLD_KEY_REPAIR_SQL = _gold_key_repair_sql()
+
+_KEYS = "dim_dealer_key, dim_branch_key, dim_model_key, dim_date_key"
+
+# Stored and summed grains side by side; only those that differ are listed.
+SOURCE_CHANGE_SYNC_SQL = f"""
+WITH fresh AS ({FACT_BUILD_UPSERT_SQL.replace("FROM stored_fact f", "FROM (SELECT * FROM stored_fact WHERE false) f")}),
+     old AS (SELECT {_KEYS}, COUNT(*) AS n, CAST(SUM(Revenue) AS BIGINT) AS old_revenue, CAST(SUM(Units_Sold) AS BIGINT) AS old_units
+             FROM stored_fact GROUP BY {_KEYS}),
+     compared AS (
+       SELECT {", ".join(f"CASE WHEN o.n IS NULL THEN n.{k} ELSE o.{k} END AS {k}" for k in _KEYS.split(", "))},
+              CASE WHEN o.n IS NULL THEN 'insert' WHEN n.known IS NULL THEN 'delete'
+                   WHEN o.n > 1 OR o.old_revenue IS DISTINCT FROM n.Revenue OR o.old_units IS DISTINCT FROM n.Units_Sold THEN 'update' END AS change,
+              o.old_revenue, o.old_units, n.Revenue, n.Units_Sold
+       FROM old o FULL JOIN (SELECT *, true AS known FROM fresh) n
+         ON {" AND ".join(f"o.{k} IS NOT DISTINCT FROM n.{k}" for k in _KEYS.split(", "))})
+SELECT * FROM compared WHERE change IS NOT NULL
+"""

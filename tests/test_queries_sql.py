@@ -6,7 +6,7 @@ query promises (the units report, the preview) are checked separately.
 
 import pytest
 
-from martkit.plans import audits, backfill, dimensions, extracts, extracts_sql, facts, feed_checks, live, mart_sql, repair, reports, silver, star
+from martkit.plans import audits, backfill, dimensions, extracts, extracts_sql, facts, feed_checks, live, mart_sql, repair, reports, silver, star, sync
 from tests.duck import assert_same_rows, duck_rows
 
 CASES = [
@@ -32,6 +32,7 @@ CASES = [
     (facts.fact_refresh_by_date_partition_job, mart_sql.FACT_BUILD_UPSERT_SQL),
     (live.incremental_batch_refresh_job, mart_sql.INCREMENTAL_BATCH_REFRESH_SQL),
     (repair.gold_key_repair_job, mart_sql.GOLD_KEY_REPAIR_SQL),
+    (sync.source_change_sync_job, mart_sql.SOURCE_CHANGE_SYNC_SQL),
     (backfill.missed_sales_backfill_job, extracts_sql.MISSED_SALES_BACKFILL_SQL),
     (star.star_refresh_job, extracts_sql.STAR_REFRESH_SQL),
     (star.star_refresh_rerun_job, extracts_sql.STAR_REFRESH_RERUN_SQL),
