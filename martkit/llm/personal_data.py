@@ -1,8 +1,10 @@
 """Personal data in texts: fixed patterns plus spans found by weak supervision.
 
 Emails, IP addresses, card and phone numbers follow fixed rules.  Further
-candidates (credentials, numbers written like national phones or identities)
-get votes from three labelers: their own pattern, a word list and their context.
+candidates are credentials and numbers written like national phones or
+identities.  Three labelers propose them and vote on each: the shape of the value,
+gazetteers (issuers' key prefixes, common passwords, dialling prefixes) and the
+words before it.  Names of people aren't looked for: prose names public persons.
 Expectation-maximisation estimates how reliable each labeler is, and its soft
 labels train the classifier that decides on a span.  All work on texts is done by
 built-in column functions; only a table of vote patterns reaches the driver.
@@ -11,7 +13,7 @@ built-in column functions; only a table of vote patterns reaches the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import log
+from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +27,54 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-CREDENTIAL = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{20,}+"
-NUMBER = r"(?<![0-9+-])(?:\([0-9]{3}\)|[0-9]{3})[\x20.-][0-9]{2,3}[\x20.-][0-9]{4}(?![0-9-])"
 BASE_KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("credential", "number")
 
-# Words that announce personal data.
-ANNOUNCING = r"(?i)\b(?:account|api|bearer|call|cell|fax|id|key|mobile|passport|password|passwd|phone|pwd|secret|ssn|tel|token)\b"
+# How access keys of well-known issuers begin.
+KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "npm_", "pk_live_", "pk_test_", "sk_live_", "sk_test_", "xoxb-", "xoxp-")
+
+# Words that common passwords are made of, digits and signs at their end left out.
+COMMON_PASSWORDS = (
+    "abc", "admin", "baseball", "batman", "changeme", "charlie", "dragon", "football", "freedom", "hello", "hunter", "iloveyou",
+    "jordan", "killer", "letmein", "login", "master", "michael", "monkey", "mustang", "passw", "password", "pokemon", "princess",
+    "qwerty", "qwertz", "root", "secret", "shadow", "soccer", "starwars", "summer", "sunshine", "superman", "test", "trustno",
+    "welcome", "whatever", "winter", "azerty", "hallo", "motdepasse", "passwort", "schatz", "soleil",
+)
+
+# First digits of national numbers: French areas and mobiles, British cities and mobiles, German mobiles, American free lines.
+DIALLING_PREFIXES = (
+    "01", "02", "03", "04", "05", "06", "07", "09",
+    "015", "016", "017",
+    "800", "833", "844", "855", "866", "877", "888",
+)
+
+# Words that announce a credential or a number.
+SECRET_WORDS = "password|passwort|passwd|passphrase|pwd|contraseña|mot de passe|secret|token|bearer|(?:api|access|private)[_\\x20-]?key"
+NUMBER_WORDS = "telephone|telefon|téléphone|teléfono|tel|tél|phone|mobile|mobil|móvil|handy|cell|fax|call|ssn|passport"
+ANNOUNCING = {
+    "credential": rf"(?<![A-Za-z])(?i:{SECRET_WORDS})[\"']?\s{{0,4}}(?:[:=]{{1,2}}|is\s)\s{{0,4}}[\"']?",
+    "number": rf"(?<![A-Za-z])(?i:{NUMBER_WORDS})[\x20.:=#]{{1,4}}",
+}
+
+# What each labeler proposes: any value after an announcing word, listed beginnings, and typical shapes.
+PROPOSED = {
+    "credential": "|".join((
+        ANNOUNCING["credential"] + r"[^\s\"'<>,;]{5,}[A-Za-z0-9=!$%&*#]",
+        rf"(?<![A-Za-z0-9_-])(?:{'|'.join(KEY_PREFIXES)})[A-Za-z0-9_-]{{12,}}+",
+        r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{20,}+",
+    )),
+    "number": "|".join((
+        ANNOUNCING["number"] + r"\(?[0-9][0-9().\x20-]{5,17}[0-9](?![0-9])",
+        r"(?<![0-9+.-])0[1-79](?:[\x20.-][0-9]{2}){4}(?![0-9-])",
+        r"(?<![0-9+-])(?:\([0-9]{3}\)|[0-9]{3})[\x20.-][0-9]{2,3}[\x20.-][0-9]{4}(?![0-9-])",
+    )),
+}
+
+# Shapes that speak for personal data: a last part that mixes letters and digits; grouped digits.
+SHAPES = {
+    "credential": r"(?:^|[_-])(?=[^0-9_-]*[0-9])(?=[^A-Za-z_-]*[A-Za-z])[^_-]{8,}$",
+    "number": r"^(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|\([0-9]{3}\).*|[0-9]{2}(?:[\x20.-][0-9]{2}){4}|[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{3,4}|0[0-9]{2,4}[\x20-][0-9\x20]{6,9})$",
+}
 
 
 def matches(text: Column, pattern: str, possible: Column) -> Column:
@@ -73,67 +116,93 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 
 def candidates(text: Column) -> dict[str, Column]:
-    """Arrays of further candidates by kind."""
-    return {"credential": matches(text, CREDENTIAL, text.rlike(CREDENTIAL)), "number": matches(text, NUMBER, text.rlike(NUMBER))}
+    """Arrays of further candidates by kind; an announcing word is no part of its candidate."""
 
+    def found(kind: str) -> Column:
+        def value_only(span: Column) -> Column:
+            lead = F.regexp_extract(span["value"], f"^{ANNOUNCING[kind]}", 0)
+            value = F.substring(span["value"], F.length(lead) + 1, F.length(span["value"]))
+            before = F.substring(F.concat(span["before"], lead), -32, 32)
+            return F.struct((span["start"] + F.length(lead)).alias("start"), value.alias("value"), before.alias("before"))
 
-def signals(span: Column) -> dict[str, Column]:
+        return F.transform(matches(text, PROPOSED[kind], text.rlike(PROPOSED[kind])), value_only)
+
+    return {kind: found(kind) for kind in ADDED_KINDS}
+
+
+def is_listed(kind: str, value: Column) -> Column:
+    """The gazetteers' vote."""
+    if kind == "number":
+        return F.length(_digits(value)).between(9, 11) & _digits(value).rlike(f"^(?:{'|'.join(DIALLING_PREFIXES)})")
+    return value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})") | F.regexp_replace(F.lower(value), "[^a-z]+$", "").isin(*COMMON_PASSWORDS)
+
+
+def signals(kind: str, span: Column) -> dict[str, Column]:
     """What the labelers and the classifier see of a candidate; the first three are the labelers' votes."""
     value, before = span["value"], span["before"]
     return {
-        "pattern": value.rlike(r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|(?:sk|pk|gh[a-z]|xox[a-z]|AKIA)[A-Za-z0-9_]+|[0-9]{3}-[0-9]{2}-[0-9]{4}|\([0-9]{3}\).*)$"),
-        "word_list": before.rlike(ANNOUNCING),
-        "context": before.rlike(r"[=:#]\s*[\"']?$"),
+        "shape": value.rlike(SHAPES[kind]),
+        "gazetteer": is_listed(kind, value),
+        "context": before.rlike(ANNOUNCING[kind] + "[^0-9]{0,16}$"),
+        "assigned": before.rlike(r"[=:#]\s*[\"']?$"),
         "many_digits": F.length(_digits(value)) * 4 > F.length(value),
-        "one_case": (value == F.lower(value)) | (value == F.upper(value)),
     }
 
 
-VOTES, SIGNALS = 3, ("pattern", "word_list", "context", "many_digits", "one_case")
+VOTES, SIGNALS = 3, 5
 
 
 @dataclass
 class SpanClassifier:
-    """Log-odds of a span being personal data: a bias and a weight for each signal that is (not) seen."""
+    """Log-odds of a span being personal data: a bias and a weight for each signal that is (not) seen.
 
-    bias: float = 0.0
-    seen: tuple[float, ...] = (1.0, 1.0, 1.0, 0.0, 0.0)
-    unseen: tuple[float, ...] = (-1.0, -0.5, -0.5, 0.0, 0.0)
+    Two labelers that agree always suffice.  One suffices where the texts show it
+    to be reliable and the other signals fit.  A labeler without a vote abstains.
+    """
+
+    bias: float = -1.65
+    seen: tuple[float, ...] = (1.1, 1.1, 1.1, 0.0, 0.0)
+    unseen: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0, 0.0)
 
     @classmethod
     def fit(cls, patterns: list[tuple[tuple[bool, ...], int]], rounds: int = 50) -> SpanClassifier:
-        """Fit from (signals, count) rows; without rows every two votes of three decide."""
-        if not patterns:
-            return cls()
+        """Fit from (signals, count) rows by expectation-maximisation, starting from the majority of the votes."""
 
         def rates(belief: list[float], signal: int) -> tuple[float, float]:
             """How often a signal is seen on true and on false spans."""
             result = []
-            for weights in (belief, [1 - b for b in belief]):
-                total = sum(w * n for w, (_, n) in zip(weights, patterns))
-                hits = sum(w * n for w, (row, n) in zip(weights, patterns) if row[signal])
-                result.append((hits + 1) / (total + 2))
+            for share in (belief, [1 - b for b in belief]):
+                total = sum(w * n for w, (_, n) in zip(share, patterns))
+                result.append((sum(w * n for w, (row, n) in zip(share, patterns) if row[signal]) + 1) / (total + 2))
             return result[0], result[1]
 
-        def model(belief: list[float], use: int) -> SpanClassifier:
-            total = sum(n for _, n in patterns)
-            prior = (sum(b * n for b, (_, n) in zip(belief, patterns)) + 1) / (total + 2)
-            both = [rates(belief, k) for k in range(use)]
-            return cls(log(prior / (1 - prior)), tuple(log(t / f) for t, f in both), tuple(log((1 - t) / (1 - f)) for t, f in both))
+        def within(low: float, value: float, high: float) -> float:
+            return min(max(value, low), high)
 
         belief = [0.9 if sum(row[:VOTES]) >= 2 else 0.1 for row, _ in patterns]
         for _ in range(rounds):
-            voters = model(belief, VOTES)
-            belief = [1 / (1 + pow(2.718281828459045, -max(-50.0, min(50.0, voters.log_odds(row))))) for row, _ in patterns]
-        return model(belief, len(SIGNALS))
+            share = (sum(b * n for b, (_, n) in zip(belief, patterns)) + 1) / (sum(n for _, n in patterns) + 2)
+            both = [rates(belief, k) for k in range(VOTES)]
+            voters = cls(log(share / (1 - share)), tuple(log(t / f) for t, f in both), tuple(log((1 - t) / (1 - f)) for t, f in both))
+            belief = [1 / (1 + exp(-within(-50, voters.log_odds(row), 50))) for row, _ in patterns]
+
+        # Bounds keep rare kinds of data in sight where one kind rules the texts.
+        seen, unseen = list(cls.seen), list(cls.unseen)
+        for k in range(SIGNALS):
+            true, false = rates(belief, k)
+            if k < VOTES:
+                seen[k] = within(1.1, log(true / false), 1.6)
+            else:
+                seen[k], unseen[k] = within(-0.25, log(true / false), 0.25), within(-0.25, log((1 - true) / (1 - false)), 0.25)
+        return cls(seen=tuple(seen), unseen=tuple(unseen))
 
     def log_odds(self, row: tuple[bool, ...]) -> float:
         return self.bias + sum(s if hit else u for hit, s, u in zip(row, self.seen, self.unseen))
 
-    def accepts(self, span: Column) -> Column:
-        """The same decision as a column expression."""
+    def accepts(self, seen: dict[str, Column]) -> Column:
+        """The decision on a span's signals as a column expression."""
         total = F.lit(self.bias)
-        for hit, s, u in zip(signals(span).values(), self.seen, self.unseen):
+        for hit, s, u in zip(seen.values(), self.seen, self.unseen):
             total = total + F.when(hit, s).otherwise(u)
         return total > 0
 
@@ -141,9 +210,11 @@ class SpanClassifier:
 def train_span_classifiers(texts: DataFrame, text: str = "text") -> dict[str, SpanClassifier]:
     """One classifier per added kind, from the vote patterns of all candidates (at most 32 rows a kind)."""
     found = candidates(F.coalesce(F.col(text), F.lit("")))
-    spans = texts.select(F.array(*(F.struct(F.lit(kind).alias("kind"), spans.alias("spans")) for kind, spans in found.items())).alias("found"))
-    spans = spans.select(F.explode("found").alias("found")).select("found.kind", F.explode("found.spans").alias("span"))
-    seen = spans.select("kind", F.array(*signals(F.col("span")).values()).alias("row")).groupBy("kind", "row").count().collect()
+
+    def votes(kind: str) -> Column:
+        return F.transform(found[kind], lambda span: F.struct(F.lit(kind).alias("kind"), F.array(*signals(kind, span).values()).alias("row")))
+
+    seen = texts.select(F.explode(F.concat(*map(votes, ADDED_KINDS))).alias("vote")).groupBy("vote.kind", "vote.row").count().collect()
     return {kind: SpanClassifier.fit(sorted((tuple(r["row"]), r["count"]) for r in seen if r["kind"] == kind)) for kind in ADDED_KINDS}
 
 
@@ -168,7 +239,7 @@ def find_personal_data(texts: DataFrame, classifiers: dict[str, SpanClassifier],
         def is_free(s: Column) -> Column:
             return ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
 
-        return F.filter(placed(kind), lambda s: classifiers[kind].accepts(s) & is_free(s))
+        return F.filter(placed(kind), lambda s: classifiers[kind].accepts(signals(kind, s)) & is_free(s))
 
     spans = F.concat("base", *map(added, ADDED_KINDS))
     spans = F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
