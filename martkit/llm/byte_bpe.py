@@ -34,31 +34,36 @@ MAX_STATE_ROWS = 4_000_000  # token rows one recursive query may gather before i
 # One recursive query; {contract} says how a step turns `tokens` into the next state.
 CONTRACTIONS = """
 WITH RECURSIVE tokens AS (
-  SELECT 0 AS step, piece, pos, nxt, id FROM state
+  SELECT 0 AS step, {columns} FROM state
   UNION ALL ({contract})
 )
-SELECT step, piece, pos, nxt, id FROM tokens
-QUALIFY step = max(step) OVER (PARTITION BY piece)
+SELECT step, {columns} FROM tokens
+JOIN (SELECT piece, max(step) AS step FROM tokens GROUP BY piece) USING (piece, step)
 """
 
-# The leftmost pair of least rank, one for each piece and step.
-LEFTMOST = CONTRACTIONS.format(contract="""
+# The leftmost pair of least rank, one for each piece and step.  `pair` holds a token's own
+# id and the next one's, so the tokens need no join with themselves; a merged token takes
+# the row of its second part.
+NO_TOKEN = (1 << 20) - 1
+LEFTMOST = CONTRACTIONS.format(columns="piece, pos, nxt, id, pair", contract=f"""
     WITH best AS (
-      SELECT a.piece,
-             min((m.merged::BIGINT << 32) | a.pos) AS pair,
-             arg_min((a.nxt::BIGINT << 32) | (b.nxt + 1), (m.merged::BIGINT << 32) | a.pos) AS links
-      FROM tokens a JOIN tokens b ON b.pos = a.nxt
-      JOIN merges m ON m.pair = (a.id::BIGINT << 20) | b.id
-      WHERE a.step < $depth GROUP BY a.piece
-    )
+      SELECT t.piece,
+             min((m.merged::BIGINT << 32) | t.pos) AS place,
+             arg_min(t.nxt, (m.merged::BIGINT << 32) | t.pos) AS second
+      FROM tokens t JOIN merges m USING (pair)
+      WHERE t.step < $depth GROUP BY t.piece
+    ),
+    hits AS (SELECT piece, second, (place & 4294967295)::INT AS first, (place >> 32)::INT AS merged FROM best)
     SELECT t.step + 1, t.piece, t.pos,
-           CASE WHEN t.pos = (pair & 4294967295) THEN (links & 4294967295)::INT - 1 ELSE t.nxt END,
-           CASE WHEN t.pos = (pair & 4294967295) THEN (pair >> 32)::INT ELSE t.id END
-    FROM tokens t JOIN best USING (piece) WHERE t.pos <> (links >> 32)
+           CASE WHEN t.nxt = first THEN second ELSE t.nxt END,
+           CASE WHEN t.pos = second THEN merged ELSE t.id END,
+           (CASE WHEN t.pos = second THEN merged ELSE t.id END)::BIGINT << 20
+             | CASE WHEN t.nxt = first THEN merged ELSE t.pair & {NO_TOKEN} END
+    FROM tokens t JOIN hits USING (piece) WHERE t.pos <> first
 """)
 
 # All places of that pair at once, from the left and without overlap; for long pieces.
-EVERYWHERE = CONTRACTIONS.format(contract="""
+EVERYWHERE = CONTRACTIONS.format(columns="piece, pos, nxt, id", contract="""
     WITH pairs AS (
       SELECT a.piece, a.pos, a.nxt AS gone, b.nxt, m.merged
       FROM tokens a JOIN tokens b ON b.pos = a.nxt
@@ -124,12 +129,12 @@ class PieceEncoder:
         """Ids of every piece as little-endian 32-bit integers; pieces aren't empty."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         nxt = np.arange(1, lengths.sum() + 1, dtype=np.int32)
-        state = pa.table({
-            "piece": np.repeat(np.arange(len(pieces), dtype=np.int32), lengths),
-            "pos": nxt - 1,
-            "nxt": np.where(np.isin(nxt, np.cumsum(lengths)), np.int32(-1), nxt),
-            "id": self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)],
-        })
+        ids = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        next_ids = np.append(ids[1:], NO_TOKEN).astype(np.int64)
+        lasts = np.cumsum(lengths) - 1
+        state = {"piece": np.repeat(np.arange(len(pieces), dtype=np.int32), lengths), "pos": nxt - 1, "nxt": nxt, "id": ids}
+        state["nxt"][lasts], next_ids[lasts] = -1, NO_TOKEN
+        state = pa.table({**state, "pair": ids.astype(np.int64) << 20 | next_ids})
         settled = []
         while state.num_rows:
             # A query ends at the fixpoint, or early when long pieces would gather too many rows.
