@@ -35,6 +35,7 @@ CONTROL_SCHEMA = T.StructType(
         T.StructField("rows_landed", T.LongType()),
         T.StructField("watermark_after", T.StringType()),
         T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -104,6 +105,7 @@ class RunResult:
     batch_to: str | None
     rows_landed: int
     watermark_after: str
+    tables: dict[str, str] | None = None  # the versions of the tables that go with this watermark
 
 
 class WatermarkStore:
@@ -157,6 +159,7 @@ class WatermarkStore:
             result.rows_landed,
             result.watermark_after,
             _dt.datetime.now(),
+            result.tables,
         )
         self._waiting.append(self._newest)
         if flush:
@@ -168,10 +171,10 @@ class WatermarkStore:
             self.spark.createDataFrame(self._waiting, CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
             self._waiting = []
 
-    def reset(self, run_id: int, to: str | None = None) -> None:
+    def reset(self, run_id: int, to: str | None = None, tables: dict[str, str] | None = None) -> None:
         """Rewind the watermark (to its initial value by default); bronze is untouched."""
         to = self.initial if to is None else to
-        self.record(RunResult(run_id, True, 0, to, None, 0, to))
+        self.record(RunResult(run_id, True, 0, to, None, 0, to, tables))
 
 
 def extract_run(

@@ -141,3 +141,18 @@ new AS ({_GRAIN_SUMS} FROM car_sales_source GROUP BY Branch_ID, Dealer_ID, Model
 SELECT late.*, old.n IS NULL AS is_new, old.Revenue AS old_revenue, old.Units_Sold AS old_units, new.Revenue, new.Units_Sold
 FROM late JOIN new ON {_SAME_GRAIN.format("late", "new")} LEFT JOIN old ON {_SAME_GRAIN.format("late", "old")}
 """
+
+# Undone runs leave bronze; the catch-up run lands what is well-formed above the watermark before them.
+WATERMARK_REPAIR_SQL = f"""
+WITH {_WATERMARK_CTE},
+start AS (
+  SELECT COALESCE((SELECT MIN(batch_from) FROM landed WHERE NOT regexp_full_match(Date_ID, 'DT[0-9]{{5}}')),
+                  (SELECT MAX(w_after) FROM wm), 'DT00000') AS w),
+bronze AS (
+  SELECT {_BUSINESS} FROM landed s, start WHERE s.batch_from < w
+  UNION ALL
+  SELECT {_BUSINESS} FROM car_sales_source s, start WHERE regexp_full_match(s.Date_ID, 'DT[0-9]{{5}}') AND s.Date_ID > w),
+g AS ({_GRAIN_SUMS} FROM bronze GROUP BY Branch_ID, Dealer_ID, Model_ID, Date_ID)
+SELECT *, CASE WHEN Units_Sold = 0 THEN NULL ELSE CAST(Revenue AS DOUBLE) / CAST(Units_Sold AS DOUBLE) END AS RevenuePerUnit
+FROM g
+"""

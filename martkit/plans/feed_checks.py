@@ -9,8 +9,8 @@ from martkit.plans.inputs import car_sales_feed
 from martkit.sources.feed import validate_lines
 
 
-def feed_file_summary(lines: DataFrame, bad: DataFrame) -> DataFrame:
-    """Per file: physical rows, data lines, bad lines and the earlier file it re-sends.
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files that re-send an earlier one, as ``feed_file`` and ``resent_of``, the first name among the copies.
 
     Two files are copies when their sets of distinct ``(line_no, line)`` are
     equal.  Each file's set gets an order-free fingerprint (count and two
@@ -34,7 +34,11 @@ def feed_file_summary(lines: DataFrame, bad: DataFrame) -> DataFrame:
         (mine["__rep"] == theirs["__rep"]) & (mine["line_no"] == theirs["__ln"]) & (mine["line"] == theirs["__l"]),
         "left_anti",
     ).select("feed_file").distinct()
-    confirmed = cand.join(missing, "feed_file", "left_anti").withColumnRenamed("__rep", "resent_of")
+    return cand.join(missing, "feed_file", "left_anti").withColumnRenamed("__rep", "resent_of")
+
+
+def feed_file_summary(lines: DataFrame, bad: DataFrame) -> DataFrame:
+    """Per file: physical rows, data lines, bad lines and the earlier file it re-sends (see ``resent_files``)."""
     counts = lines.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("physical_rows"),
         F.count_distinct(F.when(F.col("line_no") > 1, F.col("line_no"))).alias("data_lines"),
@@ -42,7 +46,7 @@ def feed_file_summary(lines: DataFrame, bad: DataFrame) -> DataFrame:
     bad_lines = bad.groupBy("feed_file").agg(F.count_distinct("line_no").alias("bad_lines"))
     return (
         counts.join(bad_lines, "feed_file", "left")
-        .join(confirmed, "feed_file", "left")
+        .join(resent_files(lines), "feed_file", "left")
         .select(
             "feed_file", "physical_rows", "data_lines", F.coalesce("bad_lines", F.lit(0)).alias("bad_lines"), "resent_of"
         )

@@ -10,6 +10,9 @@ the next one.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ class LiveStar:
 
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, DataFrame] | None = None, watermark: str = INITIAL_WATERMARK):
         self.spark = spark
+        self.root = root
         self.seeds = seeds or {}
         self.extract = ExtractPipeline(spark, root, watermark)
         self.gold = Warehouse(spark, f"{root}/gold")
@@ -64,9 +68,47 @@ class LiveStar:
         silver = self.silver().where(F.col("batch_from") == done)
         dims = refresh_dimensions(self.gold, silver, self.seeds)
         write_fact_upsert(self.gold, silver, dims, self.seeds.get("factsales"))
-        self.taken_in.record(RunResult(run_id, True, rows, done, landed, rows, landed))
+        self.taken_in.record(RunResult(run_id, True, rows, done, landed, rows, landed, self._dimension_versions()))
         return True
 
+    def _dimension_versions(self) -> dict[str, str]:
+        return self.gold.current_versions([s.name for s in DIMENSIONS])
+
+    def rewind(self, to: str, run_id: int) -> None:
+        """Undo every run since the watermark was ``to``: bronze, silver, dimensions, fact and watermark return to that state.
+
+        Members that a remaining fact row uses stay, whenever they came in.  The
+        undone batches are moved to the folder ``undone``, last of all and the
+        newest first, so a rewind that stopped is finished by repeating it.
+        """
+        taken = self.taken_in.history().where(F.col("watermark_after") <= to).orderBy(F.desc("seq")).limit(1).first()
+        mark, versions = (taken["watermark_after"], taken["tables"]) if taken else (self.taken_in.initial, {})
+        dims, fact = self.dimensions(), PartitionedFact(self.gold)
+        if fact.exists():
+            undone = dims["dim_date"].where(F.col(WATERMARK_COLUMN) > mark).select("dim_date_key")
+            fact.load(fact.read().join(undone, "dim_date_key", "left_anti"))
+        for spec in DIMENSIONS:
+            key = spec.surrogate_key
+            if spec.name in versions:
+                before = parquet_scan(self.spark, f"{self.gold.table_path(spec.name)}/{versions[spec.name]}", spec.schema)
+            else:
+                before = self.seeds.get(spec.name, empty_frame(self.spark, spec.schema))
+            used = dims[spec.name].join(self.fact().select(key), key, "left_semi").join(before.select(key), key, "left_anti")
+            self.gold.write(before.unionByName(used), spec.name)
+        self.taken_in.reset(run_id, mark, self._dimension_versions())
+        self._set_aside(self.silver_root, mark)
+        self.extract.control.reset(run_id, to)
+        self._set_aside(self.extract.bronze_root, to)
+
+    def _set_aside(self, folder: str, start: str) -> None:
+        """Move the batches of ``folder`` that begin at ``start`` or later out of it, the newest first."""
+        files, aside = self.gold.files, f"{self.root}/undone/{uuid.uuid4().hex}"
+        batches = {unquote(d.split("=", 1)[1]): d for d in files.list_dirs(folder) if d.startswith("batch_from=")}
+        files.mkdirs(aside)
+        for begin in sorted(batches, reverse=True):
+            if begin >= start and not files.rename(f"{folder}/{batches[begin]}", f"{aside}/{batches[begin]}"):
+                raise OSError(f"could not move {folder}/{batches[begin]}")
+
     def silver(self) -> DataFrame:
         """All silver rows, with the lower bound of the batch they came in."""
         return parquet_scan(self.spark, self.silver_root)
@@ -79,25 +121,28 @@ class LiveStar:
         return fact.read() if fact.exists() else self.seeds.get("factsales", empty_frame(self.spark, FACT_SCHEMA))
 
 
-def with_business_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+MEASURES = ("Revenue", "Units_Sold", "RevenuePerUnit")
+
+
+def with_business_keys(fact: DataFrame, dims: dict[str, DataFrame], measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """The fact with each surrogate key replaced by its member's business key."""
     for spec in DIMENSIONS:
         members = dims[spec.name].select(spec.business_key, F.col(spec.surrogate_key).alias("__key"))
         fact = fact.join(members, fact[spec.surrogate_key] == members["__key"], "left").drop("__key")
-    return fact.select(*BUSINESS_GRAIN, "Revenue", "Units_Sold", "RevenuePerUnit")
+    return fact.select(*BUSINESS_GRAIN, *measures)
 
 
 def initial_load(spark: SparkSession, files: str, root: str) -> LiveStar:
     """From delivered CSV files to the finished star, all under ``root``.
 
-    The lines are loaded once into the typed source table, malformed ones into
-    the quarantine; then everything with a Date_ID above the initial watermark
+    The lines are loaded once into the typed source table, with the file each came
+    in, and malformed ones into the quarantine; then everything with a Date_ID above the initial watermark
     is landed and taken into the star.  A call that stopped anywhere can be
     repeated: complete steps are skipped and no line is loaded twice.
     """
     tables = Warehouse(spark, f"{root}/source")
     if not tables.exists("car_sales_source"):
-        rows, quarantine = parse_feed(text_lines(spark, files))
+        rows, quarantine = parse_feed(text_lines(spark, files), keep_file=True)
         if not tables.exists("quarantine"):
             tables.write(quarantine, "quarantine")
         tables.write(rows, "car_sales_source")

@@ -174,13 +174,14 @@ class StrictLoadError(ValueError):
     """A strict load met bad lines and loaded nothing."""
 
 
-def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_feed(lines: DataFrame, keep_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split the lines of whole files into typed rows and quarantined lines.
 
     ``lines`` comes from ``with_line_source``.  Line 1 of each file is its
     header, and columns map by header name.  Blank lines are skipped; a line
     without exactly 12 fields is quarantined.  Numbers convert after trimming
-    blanks; anything else becomes NULL.  Returns ``(rows, quarantine)``.
+    blanks; anything else becomes NULL.  Returns ``(rows, quarantine)``; with
+    ``keep_file`` each row also names its file as ``feed_file``.
 
     Good lines stay where they were read: they meet only a small table of
     headers, one row per file.  Line numbers are worked out for quarantined
@@ -201,8 +202,10 @@ def parse_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     data = data.where((F.col("__pos") != F.col("__head")) & (strip_line_end(F.col("line")) != ""))
     data = data.select("*", csv_fields(F.col("line")).alias("__fields"))
     complete = F.size("__fields") == FIELD_COUNT
-    good = keep_where(data, complete, [F.col("__fields"), F.col("__header")])
-    rows = typed_mapping(good.select(*_named_texts(F.col("__fields"), F.col("__header"))), _MAPPINGS, on_error="null")
+    file = ["feed_file"] if keep_file else []
+    good = keep_where(data, complete, [F.col(c) for c in (*file, "__fields", "__header")])
+    texts = good.select(*file, *_named_texts(F.col("__fields"), F.col("__header")))
+    rows = typed_mapping(texts, [*((c, c, "string") for c in file), *_MAPPINGS], on_error="null")
     bad = keep_where(data, ~complete, [F.col(c) for c in ("feed_file", "__path", "__block", "__pos", "line")])
     quarantine = _line_no(bad, splits).select("feed_file", "line_no", F.lit("field_count").alias("reason"), "line")
     return rows, quarantine

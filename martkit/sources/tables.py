@@ -122,6 +122,11 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def current_versions(self, names: list[str]) -> dict[str, str]:
+        """The version folder that each of these tables now reads; tables never written are left out."""
+        paths = {name: self.current_path(name) for name in names}
+        return {name: path.rsplit("/", 1)[1] for name, path in paths.items() if path}
+
     def read(
         self,
         name: str,

@@ -6,7 +6,7 @@ query promises (the units report, the preview) are checked separately.
 
 import pytest
 
-from martkit.plans import audits, backfill, dimensions, extracts, extracts_sql, facts, feed_checks, live, mart_sql, repair, reports, silver, star, sync
+from martkit.plans import audits, backfill, dimensions, extracts, extracts_sql, facts, feed_checks, live, mart_sql, repair, reports, silver, star, sync, watermark
 from tests.duck import assert_same_rows, duck_rows
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (repair.gold_key_repair_job, mart_sql.GOLD_KEY_REPAIR_SQL),
     (sync.source_change_sync_job, mart_sql.SOURCE_CHANGE_SYNC_SQL),
     (backfill.missed_sales_backfill_job, extracts_sql.MISSED_SALES_BACKFILL_SQL),
+    (watermark.watermark_repair_job, extracts_sql.WATERMARK_REPAIR_SQL),
     (star.star_refresh_job, extracts_sql.STAR_REFRESH_SQL),
     (star.star_refresh_rerun_job, extracts_sql.STAR_REFRESH_RERUN_SQL),
     (star.gold_key_integrity_job, extracts_sql.GOLD_KEY_INTEGRITY_SQL),
