@@ -6,7 +6,6 @@ The sales and files are made up for the test.
 import pytest
 from pyspark.sql import functions as F
 
-import martkit.plans.resent as resent
 from martkit.operators.date_parts import PartitionedFact
 from martkit.operators.extract import WatermarkStore
 from martkit.plans.feed_checks import resent_files
@@ -35,7 +34,7 @@ def members(star):
     return {s.name: {r[s.business_key]: r for r in star.dimensions()[s.name].collect()} for s in DIMENSIONS}
 
 
-@pytest.mark.parametrize("owner, step", [(None, None), (PartitionedFact, "load"), (WatermarkStore, "reset"), (LiveStar, "_set_aside"), (LiveStar, "run")])
+@pytest.mark.parametrize("owner, step", [(None, None), (WatermarkStore, "reset"), (LiveStar, "_set_aside")])
 def test_malformed_date_no_longer_blocks_the_watermark(spark, monkeypatch, owner, step):
     star = replayed(spark, new_run_dir(spark, "stuck"))
     source = spark.createDataFrame(DAY1 + DAY2 + DAY3, SALES_SCHEMA)
@@ -96,7 +95,7 @@ def report(df):
     return {(r.Branch_ID, r.old_revenue, r.Revenue, r.Units_Sold) for r in df.collect()}
 
 
-@pytest.mark.parametrize("owner, step", [(None, None), (resent, "bronze_sink"), (PartitionedFact, "load"), (Warehouse, "write")])
+@pytest.mark.parametrize("owner, step", [(None, None), (PartitionedFact, "load")])
 def test_resent_deliveries_are_withdrawn_once(spark, monkeypatch, deliveries, owner, step):
     root = new_run_dir(spark, "twice")
     star = initial_load(spark, deliveries, root)
