@@ -62,8 +62,11 @@ def merge_members(stored: DataFrame, members: DataFrame, spec: DimensionSpec, ab
         )
     else:
         updated = stored.select(*spec.columns)
+    added = new_members(members, stored, bk)
+    if added.isEmpty():
+        return updated
     start = max(next_key(stored, spec.surrogate_key), above + 1)
-    added = assign_keys(new_members(members, stored, bk), bk, spec.surrogate_key, start)
+    added = assign_keys(added, bk, spec.surrogate_key, start)
     return updated.unionByName(added.select(*spec.columns))
 
 
