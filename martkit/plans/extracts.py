@@ -15,6 +15,7 @@ from martkit.operators.extract import (
     extract_run,
     read_bronze,
     replay_schedule,
+    schedule_bounds,
 )
 from martkit.operators.splits import split_plan
 from martkit.plans.inputs import car_sales_source, extract_runs
@@ -125,7 +126,7 @@ def unlanded_rows(source: DataFrame, history: DataFrame, runs: DataFrame, column
     equi-join on the value, broadcast when its checked size allows.
     """
     ranges = (
-        history.where(F.col("rows_landed") > 0)
+        history.where(F.col("watermark_after") > F.col("batch_from"))
         .join(runs.select("run_id", "run_at"), "run_id")
         .select(F.col("batch_from").alias("__lo"), F.col("batch_to").alias("__hi"), F.col("run_at").alias("__at"))
     )
@@ -140,11 +141,26 @@ def unlanded_rows(source: DataFrame, history: DataFrame, runs: DataFrame, column
     return missed.select(*source.columns, reason.alias("reason"))
 
 
+def landing_ranges(source: DataFrame, runs: DataFrame, initial: str = INITIAL_WATERMARK) -> DataFrame:
+    """The history of the runs that would land rows, worked out from the schedule without copying any.
+
+    A run lands rows if its copy succeeds and it sees a Date_ID above the watermark.
+    """
+    schedule = runs.select("run_id", "run_at", "copy_ok").orderBy("run_id").collect()
+    bounds = schedule_bounds(source, schedule)
+    ranges, watermark = [], initial
+    for run in schedule:
+        hi, _ = bounds[run["run_id"]]
+        if run["copy_ok"] and hi is not None and hi > watermark:
+            ranges.append((run["run_id"], watermark, hi, hi))
+            watermark = hi
+    return source.sparkSession.createDataFrame(ranges, "run_id bigint, batch_from string, batch_to string, watermark_after string")
+
+
 def late_row_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows the scheduled extract never lands: late arrivals and NULL Date_IDs."""
-    pipe = _replayed(spark, data_dir, "late")
-    source = car_sales_source(spark, data_dir).select(*SALES_COLUMNS, "loaded_at")
-    return unlanded_rows(source, pipe.control.history(), extract_runs(spark, data_dir))
+    source, runs = car_sales_source(spark, data_dir).select(*SALES_COLUMNS, "loaded_at"), extract_runs(spark, data_dir)
+    return unlanded_rows(source, landing_ranges(source, runs), runs)
 
 
 def extract_split_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
