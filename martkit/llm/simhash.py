@@ -76,7 +76,9 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     # Two first segments one or two bits apart meet under two keys, equal ones under all.
     one_key = F.when(first_both == 0, F.col("key") == first_u).otherwise(F.col("key") < F.col("key").bitwiseXOR(first_both))
     once = F.when(F.col("segment") == 0, one_key).otherwise(F.bit_count(first_both) > 2)
-    return a.join(b, ["segment", "key"]).where(near & once).select("u", "v")
+    # Spark takes both sides to be as small as the fingerprints' file, though each holds 34 or more rows
+    # a fingerprint: without the hint it would broadcast one through the driver.
+    return a.join(b.hint("merge"), ["segment", "key"]).where(near & once).select("u", "v")
 
 
 def near_duplicate_groups(fingerprints: DataFrame, doc_id: str = "doc_id", max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -53,6 +54,14 @@ def test_near_fingerprints_finds_all_pairs(spark):
     assert found == {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 4}
 
 
+def test_near_fingerprints_never_broadcasts_its_many_keys(spark, tmp_path):
+    """However small the file of fingerprints, the driver must not collect the 34 rows that each becomes."""
+    path = str(tmp_path / "fingerprints")
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(path)
+    plan = simhash.near_fingerprints(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_simhash_dedup_keeps_one_of_each_group(spark, docs):
     kept = simhash.simhash_dedup(docs).collect()
     prints = [simhash.fingerprint(text) for text in [*TEXTS, prose(4)]]
