@@ -21,9 +21,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def duplicate_load_audit(source: DataFrame) -> DataFrame:
-    """Sales inserted more than once: groups of equal business columns (NULL equal to NULL)."""
+    """Sales inserted more than once: groups of equal business columns (NULL equal to NULL).
+
+    Nearly all sales differ, so combining them before the shuffle would only
+    fill the memory of the tasks that read the source.
+    """
     return (
-        source.groupBy(*SALES_COLUMNS)
+        source.repartition(*SALES_COLUMNS)
+        .groupBy(*SALES_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("loaded_at").alias("first_loaded_at"),

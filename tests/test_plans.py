@@ -45,3 +45,14 @@ def test_fact_upsert_copies_untouched_dates_without_shuffle(spark, odd_dir):
     merged = fact_upsert(stored_fact(spark, odd_dir).select(*FACT_COLUMNS), grains, FACT_KEYS, prune_on="dim_date_key")
     p = merged._jdf.queryExecution().sparkPlan().toString()
     assert "LeftAnti" in p and "BroadcastHashJoin" in p
+
+
+def test_duplicate_audit_groups_only_after_the_shuffle(spark):
+    """Tasks that read the source must not hold its distinct sales in memory."""
+    from martkit.plans.audits import duplicate_load_audit
+    from martkit.schema import SALES_SCHEMA
+
+    source = spark.createDataFrame([], SALES_SCHEMA).selectExpr("*", "timestamp'2024-01-01' AS loaded_at")
+    source = source.unionByName(spark.range(1).selectExpr(*[f"CAST(id AS {f.dataType.simpleString()}) AS {f.name}" for f in SALES_SCHEMA.fields], "timestamp'2024-01-01' AS loaded_at"))
+    plan = duplicate_load_audit(source)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange") :]
