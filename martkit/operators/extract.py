@@ -76,11 +76,10 @@ def high_watermark(column: str) -> Column:
     return F.max(column)
 
 
-def bronze_sink(batch: DataFrame, bronze_root: str) -> int:
+def bronze_sink(batch: DataFrame, bronze_root: str, batch_from: str) -> int:
     """Land one extracted batch under ``bronze_root`` and return its row count.
 
-    ``batch`` carries a ``batch_from`` column with one value; the batch
-    becomes the partition folder of that value.  Dynamic partition
+    The batch becomes the partition folder of ``batch_from``.  Dynamic partition
     overwrite replaces exactly that folder, so writing the same batch again
     (a retry) leaves one copy, and other batches are untouched.  The rows
     are counted while they are written.
@@ -88,6 +87,8 @@ def bronze_sink(batch: DataFrame, bronze_root: str) -> int:
     counter = Observation(f"bronze_{uuid.uuid4().hex}")
     (
         batch.observe(counter, F.count(F.lit(1)).alias("rows"))
+        # Set last, the folder is a visible constant, so Spark need not sort the whole batch by it.
+        .withColumn("batch_from", F.lit(batch_from))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_from")
@@ -208,9 +209,8 @@ def extract_run(
         batch = watermark_range(source, column, w, hi).select(
             *[F.col(f.name) for f in SALES_SCHEMA.fields],
             F.lit(run_id).cast("long").alias("run_id"),
-            F.lit(w).alias("batch_from"),
         )
-        landed = bronze_sink(batch, bronze_root)
+        landed = bronze_sink(batch, bronze_root, w)
         if interrupt_before_commit:
             raise ExtractInterrupted(f"run {run_id} stopped after writing batch {w}")
         new_w = hi
@@ -270,8 +270,11 @@ def schedule_bounds(
     )
     per_run = (
         early.unionByName(matched)
+        # Counting equal values first leaves few rows for the maximum, for which Spark sorts its text input.
+        .groupBy("__run", column)
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("__run")
-        .agg(F.max(column).alias("hi"), F.count(F.lit(1)).alias("n"))
+        .agg(F.max(column).alias("hi"), F.sum("n").alias("n"))
         .collect()
     )
     stats = {int(r["__run"]): (r["hi"], int(r["n"])) for r in per_run}

@@ -63,8 +63,7 @@ class LiveStar:
             return False
         # batch_from names the folders, so only those of the new batches are read.
         batch = self.extract.bronze().where((F.col("batch_from") >= done) & (F.col("batch_from") < landed))
-        silver = silver_build(batch).withColumn("batch_from", F.lit(done))
-        rows = bronze_sink(silver, self.silver_root)
+        rows = bronze_sink(silver_build(batch), self.silver_root, done)
         silver = self.silver().where(F.col("batch_from") == done)
         dims = refresh_dimensions(self.gold, silver, self.seeds)
         write_fact_upsert(self.gold, silver, dims, self.seeds.get("factsales"))

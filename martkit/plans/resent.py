@@ -43,9 +43,9 @@ def withdraw_resent(spark: SparkSession, root: str, resent: DataFrame) -> DataFr
     first = star.extract.control.history().where((F.col("batch_from") == start) & (F.col("rows_landed") > 0)).orderBy("seq").limit(1).first()
     if first is not None:
         landed = watermark_range(sales, WATERMARK_COLUMN, start, first["batch_to"])
-        batch = landed.where("__kept").select(*SALES_COLUMNS, F.lit(first["run_id"]).alias("run_id"), F.lit(start).alias("batch_from"))
-        bronze_sink(batch, star.extract.bronze_root)
-        bronze_sink(silver_build(batch).withColumn("batch_from", F.lit(start)), star.silver_root)
+        batch = landed.where("__kept").select(*SALES_COLUMNS, F.lit(first["run_id"]).alias("run_id"))
+        bronze_sink(batch, star.extract.bronze_root, start)
+        bronze_sink(silver_build(batch), star.silver_root, start)
         before = star.gold.write(_corrected(before, _touched_grains(landed), dims), "corrected_fact")
         PartitionedFact(star.gold).load(before.select(*FACT_COLUMNS))
     tables.write(sales.where("__kept").select(*source.columns), "car_sales_source")

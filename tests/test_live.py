@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 import martkit.plans.live as live
 from martkit.operators.compare import multiset_differs
 from martkit.operators.date_parts import PartitionedFact
-from martkit.operators.extract import WatermarkStore
+from martkit.operators.extract import WatermarkStore, bronze_sink
 from martkit.plans.backfill import backfill_missed_sales
 from martkit.plans.live import LiveStar, initial_load, with_business_keys
 from martkit.plans.repair import repair_and_refresh
@@ -151,6 +151,12 @@ def test_backfill_brings_in_late_sales_once(spark):
     assert star.extract.control.current() == watermark
 
 
+def test_batch_lands_in_the_folder_of_its_lower_bound(spark, days, tmp_path):
+    for _ in range(2):
+        assert bronze_sink(days[0], str(tmp_path / "bronze"), "DT00000") == len(DAY1)
+    assert [r["batch_from"] for r in spark.read.parquet(str(tmp_path / "bronze")).collect()] == ["DT00000"] * len(DAY1)
+
+
 def double_members(spark):
     """A stored star with B1 under keys 3 and 9, a member without a key, and facts that use all of them."""
     seeds = {s.name: spark.createDataFrame([], s.schema) for s in DIMENSIONS}
