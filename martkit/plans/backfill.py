@@ -46,7 +46,9 @@ def backfill_missed_sales(star: LiveStar, source: DataFrame, runs: DataFrame) ->
     """
     late = unlanded_rows(source, star.extract.control.history(), runs).where(F.col("reason") == "late")
     grains = star.gold.write(late.select(*BUSINESS_GRAIN).distinct(), "missed_grains")
+    # Stored once: dimensions and totals would each repeat the join with the whole source.
     sales = silver_build(source.join(grains, _same(source, grains, BUSINESS_GRAIN), "left_semi"))
+    sales = star.gold.write(sales.select(*BUSINESS_GRAIN, "Revenue", "Units_Sold", "BranchName", "DealerName", "model_category"), "missed_sales")
     dims = add_members(star, sales)
 
     totals = sales.groupBy(*BUSINESS_GRAIN).agg(F.sum("Revenue").alias("Revenue"), F.sum("Units_Sold").alias("Units_Sold"))

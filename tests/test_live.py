@@ -151,6 +151,18 @@ def test_backfill_brings_in_late_sales_once(spark):
     assert star.extract.control.current() == watermark
 
 
+def test_backfill_joins_the_source_once_and_keeps_only_sales_of_missed_grains(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(*sale("B1", "DT00001", 10), at), (*sale("B2", "DT00002", 20), at), (*sale("B1", "DT00001", 5), at + dt.timedelta(days=9))]
+    source = spark.createDataFrame(rows, [*SALES_SCHEMA.names, "loaded_at"])
+    source = source.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields], "loaded_at")
+    runs = spark.createDataFrame([(1, at + dt.timedelta(days=1), True), (2, at + dt.timedelta(days=10), True)], "run_id long, run_at timestamp, copy_ok boolean")
+    star = LiveStar(spark, new_run_dir(spark, "backfill"))
+    star.replay(source, runs)
+    backfill_missed_sales(star, source, runs)
+    assert sorted(r["Revenue"] for r in star.gold.read("missed_sales").collect()) == [5, 10]
+
+
 def test_batch_lands_in_the_folder_of_its_lower_bound(spark, days, tmp_path):
     for _ in range(2):
         assert bronze_sink(days[0], str(tmp_path / "bronze"), "DT00000") == len(DAY1)
