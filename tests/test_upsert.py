@@ -46,3 +46,16 @@ def test_fact_upsert_rejects_duplicate_grains(spark):
     source = spark.createDataFrame([(1, None, 1), (1, None, 2)], "a bigint, b bigint, m bigint")
     with pytest.raises(DuplicateSourceKeys):
         fact_upsert(target, source, ["a", "b"])
+
+
+def test_multisets_are_compared_by_rows_repeats_and_places_of_nulls(spark):
+    from martkit.operators.compare import _digest, multiset_differs
+
+    def table(*rows):
+        return spark.createDataFrame(list(rows), "a string, b string, n long")
+
+    base = table((None, "x", 1), ("y", None, 2), ("y", None, 2))
+    assert not multiset_differs(base, table(("y", None, 2), (None, "x", 1), ("y", None, 2)).repartition(3))
+    for other in [(("x", None, 1), ("y", None, 2), ("y", None, 2)), ((None, "x", 1), (None, "x", 1), ("y", None, 2)), ((None, "x", 1), ("y", None, 2))]:
+        assert multiset_differs(base, table(*other))
+    assert _digest(base, base.columns)[0] == 3
