@@ -20,7 +20,7 @@ from martkit.schema import FACT_COLUMNS, FACT_KEYS, FACT_SCHEMA
 from martkit.sources.tables import Warehouse, empty_frame, parquet_scan
 
 PART = "date_part"
-_STORED_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(PART, T.LongType())])
+STORED_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(PART, T.LongType())])
 _APPLIED = "_APPLIED"
 
 
@@ -40,14 +40,17 @@ class PartitionedFact:
     def _part(self) -> Column:
         return F.coalesce(F.floor(F.col("dim_date_key") / self.dates_per_part), F.lit(-1)).cast("long")
 
-    def _parts_of(self, rows: DataFrame) -> set[int]:
+    def parts_of(self, rows: DataFrame) -> set[int]:
         """Partitions that hold ``rows``: at most one for every ``dates_per_part`` dates."""
         return {r[PART] for r in rows.select(self._part().alias(PART)).distinct().collect()}
 
-    def _write(self, rows: DataFrame, name: str) -> None:
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """Fact rows with their partition, laid out to be written by it."""
         # Rebalancing gives a partition few files, and splits one that is large.
-        rows = rows.select(*FACT_COLUMNS, self._part().alias(PART)).hint("rebalance", PART)
-        self.warehouse.write(rows, name, partition_by=[PART])
+        return rows.select(*FACT_COLUMNS, self._part().alias(PART)).hint("rebalance", PART)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        self.warehouse.write(self.with_part(rows), name, partition_by=[PART])
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
@@ -58,14 +61,14 @@ class PartitionedFact:
         if path is None:
             return empty_frame(self.warehouse.spark, FACT_SCHEMA)
         self._replace_staged()
-        rows = parquet_scan(self.warehouse.spark, path, _STORED_SCHEMA)
+        rows = parquet_scan(self.warehouse.spark, path, STORED_SCHEMA)
         if parts is not None:
             rows = rows.where(F.col(PART).isin(*parts))
         return rows.select(*FACT_COLUMNS)
 
     def around(self, grains: DataFrame) -> DataFrame:
         """The stored rows of all partitions in which ``grains`` lie."""
-        return self.read(self._parts_of(grains))
+        return self.read(self.parts_of(grains))
 
     def load(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are, repeats included, as a new version of the whole table."""
@@ -79,13 +82,13 @@ class PartitionedFact:
         merged = stored.unionByName(grains.select(*FACT_KEYS, F.lit(None).alias("old"), measures.alias("new")))
         grouped = merged.groupBy(*FACT_KEYS).agg(F.count("old").alias("copies"), F.max("old").alias("old"), F.max("new").alias("new"))
         differs = (F.col("copies") != 1) | ~F.col("old").eqNullSafe(F.col("new"))
-        return self._parts_of(grouped.where(F.col("new").isNotNull() & differs))
+        return self.parts_of(grouped.where(F.col("new").isNotNull() & differs))
 
     def merge(self, grains: DataFrame) -> set[int]:
         """Replace or add ``grains`` (one row each) and return the partitions that were rewritten."""
         if not self.exists():
             self.load(grains)
-            return self._parts_of(grains)
+            return self.parts_of(grains)
         parts = self.changed_parts(grains)
         if parts:
             source = grains.where(self._part().isin(*parts))
@@ -98,7 +101,7 @@ class PartitionedFact:
         staged = self.warehouse.current_path(self.staged)
         if staged is None or self.warehouse.files.exists(f"{staged}/{_APPLIED}"):
             return
-        rows = parquet_scan(self.warehouse.spark, staged, _STORED_SCHEMA)
+        rows = parquet_scan(self.warehouse.spark, staged, STORED_SCHEMA)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART)
         writer.parquet(self.warehouse.current_path(self.name))
         self.warehouse.files.mkdirs(f"{staged}/{_APPLIED}")

@@ -74,7 +74,12 @@ def write_fact_upsert(warehouse: Warehouse, silver: DataFrame, dims: dict[str, D
     date partitions they change; the first write merges them into ``seed``, the
     fact as it stands elsewhere (none by default).
     """
-    grains = warehouse.write(aggregate_to_grain(star_key_join(silver, dims)), "fact_grains")
+    return write_grains(warehouse, aggregate_to_grain(star_key_join(silver, dims)), seed)
+
+
+def write_grains(warehouse: Warehouse, grains: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+    """Upsert ``grains``, one row each, into ``factsales`` (see ``write_fact_upsert``) and return the fact."""
+    grains = warehouse.write(grains, "fact_grains")
     fact = PartitionedFact(warehouse)
     if fact.exists():
         fact.merge(grains)

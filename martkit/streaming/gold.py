@@ -3,8 +3,9 @@
 Member attributes follow the row with the greatest (Date_ID, attributes)
 seen so far, so a late row never restores an older name.  The running
 maximum per member is kept in Spark's state store (dimension stream) or in
-a member table beside the dimension (fact stream); both merges are
-idempotent, so a replayed micro-batch changes nothing.
+a member table beside the dimension (fact stream).  The fact stream has no
+state store: each micro-batch leaves its sums in a folder of its own.  All
+merges are idempotent, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martkit.operators.date_parts import PART, STORED_SCHEMA, PartitionedFact
 from martkit.plans.dimensions import merge_members
-from martkit.plans.facts import write_fact_upsert
+from martkit.plans.facts import aggregate_to_grain, star_key_join, write_grains
 from martkit.functions.columns import model_category, ratio
 from martkit.schema import BUSINESS_GRAIN, DIM_BRANCH, DIM_DEALER, DIM_MODEL, DIMENSIONS, DimensionSpec
-from martkit.sources.tables import Warehouse
-from martkit.streaming.common import land_batch, run
+from martkit.sources.tables import Warehouse, parquet_scan
+from martkit.streaming.common import batch_path, land_batch, run
 
 
 def _latest(spec: DimensionSpec) -> F.Column:
@@ -68,33 +70,24 @@ def upsert_fact_stream(
 ) -> StreamingQuery:
     """Upsert the fact continuously, refreshing the four dimensions first in each micro-batch.
 
-    The state store keeps running totals per business grain, plus the
-    latest branch and dealer names seen in each grain.  A micro-batch
-    receives the grains it changed: it folds their names into the member
-    tables, merges changed members into the dimensions, looks up surrogate
-    keys and replaces those grains in the fact with their complete totals.
+    A micro-batch folds its names into the member tables, merges changed
+    members into the dimensions and looks up surrogate keys.  Its sums per grain
+    are kept by date partition; the fact then takes the complete totals, over
+    all micro-batches, of the grains in the partitions that this one touches.
+    So a micro-batch costs as much as the dates it touches, however many grains
+    have streamed before.
     """
     seeds = seeds or {}
     silver = source_stream.select(
         *BUSINESS_GRAIN, "Revenue", "Units_Sold", "BranchName", "DealerName", model_category("Model_ID").alias("model_category")
     )
-    grains = silver.groupBy(*BUSINESS_GRAIN).agg(
-        F.sum("Revenue").alias("Revenue"),
-        F.sum("Units_Sold").alias("Units_Sold"),
-        _latest(DIM_BRANCH).alias("__branch"),
-        _latest(DIM_DEALER).alias("__dealer"),
-    )
 
     def candidates(batch: DataFrame, spec: DimensionSpec) -> DataFrame:
         bk = spec.business_key
         rows = batch.where(F.col(bk).isNotNull())
-        if spec is DIM_BRANCH:
-            return rows.groupBy(bk).agg(F.max("__branch").alias("__m"))
-        if spec is DIM_DEALER:
-            return rows.groupBy(bk).agg(F.max("__dealer").alias("__m"))
-        if spec is DIM_MODEL:
-            return rows.select(bk, F.struct(F.col("Date_ID").alias("r"), model_category(bk).alias("model_category")).alias("__m")).groupBy(bk).agg(F.max("__m").alias("__m"))
-        return rows.select(bk).distinct().withColumn("__m", F.struct(F.col(bk).alias("r")))
+        if not spec.attributes:
+            return rows.select(bk).distinct().withColumn("__m", F.struct(F.col(bk).alias("r")))
+        return rows.groupBy(bk).agg(_latest(spec).alias("__m"))
 
     def refresh(spec: DimensionSpec, batch: DataFrame) -> DataFrame:
         bk = spec.business_key
@@ -114,10 +107,18 @@ def upsert_fact_stream(
         warehouse.write(merged, _member_table(spec))
         return dim
 
+    def streamed_totals(sums: DataFrame, batch_id: int) -> DataFrame:
+        fact, root = PartitionedFact(warehouse), f"{warehouse.root}/_batches/fact_sums"
+        path = batch_path(root, batch_id)
+        fact.with_part(sums).write.mode("overwrite").partitionBy(PART).parquet(path)
+        touched = fact.parts_of(parquet_scan(warehouse.spark, path, STORED_SCHEMA))
+        return aggregate_to_grain(parquet_scan(warehouse.spark, root, STORED_SCHEMA).where(F.col(PART).isin(*touched)))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = land_batch(batch, f"{warehouse.root}/_batches/factsales", batch_id)
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
             dims = dict(zip([s.name for s in DIMENSIONS], pool.map(lambda s: refresh(s, batch), DIMENSIONS)))
-        write_fact_upsert(warehouse, batch.withColumn("RevenuePerUnit", ratio("Revenue", "Units_Sold")), dims, seeds.get("factsales"))
+        sums = aggregate_to_grain(star_key_join(batch.withColumn("RevenuePerUnit", ratio("Revenue", "Units_Sold")), dims))
+        write_grains(warehouse, streamed_totals(sums, batch_id), seeds.get("factsales"))
 
-    return run(grains.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return run(silver.writeStream.foreachBatch(upsert), checkpoint, available_now)

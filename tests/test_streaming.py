@@ -6,11 +6,13 @@ The sales rows are made up for the test.
 import datetime as dt
 
 
-from martkit.schema import DIM_BRANCH
+from martkit.operators.date_parts import PartitionedFact
+from martkit.schema import DIM_BRANCH, DIMENSIONS, FACT_SCHEMA
+from martkit.plans.live import with_business_keys
 from martkit.session import new_run_dir
 from martkit.sources.tables import HadoopFiles, Warehouse
 from martkit.streaming.common import file_stream
-from martkit.streaming.gold import upsert_dimension_stream
+from martkit.streaming.gold import upsert_dimension_stream, upsert_fact_stream
 from martkit.streaming.source_jobs import UNITS_REPORT_TABLE, land_in_bronze, running_units_report
 
 DDL = (
@@ -67,3 +69,33 @@ def test_bronze_report_and_dimension_survive_restarts(spark):
     assert sorted(v[1] for v in dim.values()) == sorted({7, 9, dim["B2"][1], dim["B3"][1]})
     assert min(dim["B2"][1], dim["B3"][1]) > 9
     assert None not in dim
+
+
+def test_fact_stream_totals_all_arrivals_without_a_state_store(spark):
+    run = new_run_dir(spark, "fact_stream")
+    watch, gold = f"{run}/watch", Warehouse(spark, f"{run}/gold")
+    schema = spark.createDataFrame([], DDL).schema
+    stored = {
+        "dim_branch": ("B1", "Stored", 7), "dim_dealer": ("D1", "Dealer", 3), "dim_model": ("Aa-M1", "Aa", 5), "dim_date": ("DT00002", 900),
+    }
+    seeds = {spec.name: spark.createDataFrame([stored[spec.name]], spec.schema) for spec in DIMENSIONS}
+    # One stored grain that streams in again, and one that never does, stored twice.
+    seeds["factsales"] = spark.createDataFrame([(1, 1, 1.0, 3, 7, 5, 900), (2, 2, 1.0, 3, 7, 5, 1), (2, 2, 1.0, 3, 7, 5, 1)], FACT_SCHEMA)
+    for i in range(len(ARRIVALS)):
+        arrive(spark, watch, i)
+        if i == 1:  # the same files again: their sales count once more
+            arrive(spark, f"{watch}_again", 0)
+            fs = HadoopFiles(spark)
+            for f in fs.list_files(f"{watch}_again"):
+                fs.rename(f"{watch}_again/{f}", f"{watch}/again-{f}")
+        query = upsert_fact_stream(file_stream(spark, watch, "parquet", schema), gold, f"{run}/checkpoint", seeds)
+        assert not query.lastProgress["stateOperators"]
+
+    dims = {spec.name: gold.read(spec.name) for spec in DIMENSIONS}
+    rows = with_business_keys(PartitionedFact(gold).read(), dims, ("Revenue", "Units_Sold")).collect()
+    found = sorted((str(r.Branch_ID), str(r.Date_ID), r.Revenue, r.Units_Sold) for r in rows)
+    assert found == sorted([
+        ("B1", "None", 2, 2), ("B1", "None", 2, 2),
+        ("B1", "DT00002", 20, 2), ("B2", "DT00002", 20, 4), ("B1", "DT00001", 10, 4), ("None", "DT00003", 10, 3),
+        ("B3", "DT00004", 10, None), ("B1", "DT00005", 10, 5),
+    ])
