@@ -13,7 +13,8 @@ from martkit.plans.facts import LOOKUP_ORDER
 from martkit.plans.live import LiveStar, with_business_keys
 from martkit.plans.silver import silver_build
 from martkit.schema import BUSINESS_GRAIN, FACT_COLUMNS, FACT_KEYS, SALES_COLUMNS, WATERMARK_COLUMN
-from martkit.sources.tables import Warehouse
+from martkit.session import new_run_dir
+from martkit.sources.tables import Warehouse, parquet_scan
 
 REPORTED = ("old_revenue", "old_units", "Revenue", "Units_Sold")
 
@@ -33,7 +34,10 @@ def withdraw_resent(spark: SparkSession, root: str, resent: DataFrame) -> DataFr
     dims, fact = star.dimensions(), star.fact()
     before = fact.withColumns({"old_revenue": F.col("Revenue"), "old_units": F.col("Units_Sold")})
     source = tables.read("car_sales_source")
-    marks = resent.select("feed_file", F.lit(True).alias("__resent")).distinct()
+    # Every step below needs the names, and finding them may take long, so they are stored first.
+    names = f"{new_run_dir(spark, 'resent')}/deliveries"
+    resent.select("feed_file").distinct().write.parquet(names)
+    marks = parquet_scan(spark, names).withColumn("__resent", F.lit(True))
     sales = source.join(marks, "feed_file", "left").withColumn("__kept", F.col("__resent").isNull())
     if sales.where(~F.col("__kept")).isEmpty():
         return with_business_keys(before, dims, REPORTED)

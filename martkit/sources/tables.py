@@ -23,11 +23,11 @@ class HadoopFiles:
     """Listing and existence checks through the cluster's Hadoop file system."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        p = self._new_path(path)
         return p, p.getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
@@ -46,10 +46,14 @@ class HadoopFiles:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
+    def find(self, pattern: str) -> list[str]:
+        """Full paths of everything that matches a glob pattern, in one request however many folders it spans."""
+        p, fs = self._path(pattern)
+        return sorted(s.getPath().toString() for s in fs.globStatus(p) or [])
+
     def rename(self, src: str, dst: str) -> bool:
         p, fs = self._path(src)
-        q, _ = self._path(dst)
-        return bool(fs.rename(p, q))
+        return bool(fs.rename(p, self._new_path(dst)))
 
     def mkdirs(self, path: str) -> None:
         p, fs = self._path(path)

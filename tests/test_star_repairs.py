@@ -122,3 +122,16 @@ def test_grain_without_remaining_sales_leaves_the_fact(spark, deliveries):
     initial_load(spark, deliveries, root)
     only = spark.createDataFrame([("b.csv",)], "feed_file string")
     assert report(withdraw_resent(spark, root, only)) == {("B1", 65, 60, 12), ("B2", 9, 9, 6)}
+
+
+def test_resent_deliveries_are_looked_for_once(spark, deliveries):
+    root = new_run_dir(spark, "once")
+    initial_load(spark, deliveries, root)
+    looked = spark.sparkContext.accumulator(0)
+
+    def name(_):
+        looked.add(1)
+        return ("b.csv",)
+
+    withdraw_resent(spark, root, spark.sparkContext.parallelize([0], 1).map(name).toDF("feed_file string")).collect()
+    assert looked.value == 1
