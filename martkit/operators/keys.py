@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.session import shared_dir, shuffle_partitions
+from martkit.session import shared_dir
 
 _POS = "__pos"
 _PID = "__pid"
@@ -52,10 +52,10 @@ def _dense_ordinal_ranged(
 ) -> DataFrame:
     spark = df.sparkSession
     shared_dir(spark)
-    n = num_partitions or shuffle_partitions(spark)
     sort_keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
+    # Without a fixed number Spark joins small neighbouring ranges, so few rows take few tasks and files.
     ranged = (
-        df.repartitionByRange(n, *sort_keys)
+        df.repartitionByRange(*([num_partitions] if num_partitions else []), *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn(_POS, F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -39,3 +39,8 @@ def test_next_key(spark):
     empty = spark.createDataFrame([], "k bigint")
     assert next_key(empty, "k") == 1
     assert next_key(spark.createDataFrame([(5,), (8589934593,)], "k bigint"), "k") == 8589934594
+
+
+def test_few_rows_take_few_tasks(spark):
+    numbered = dense_ordinal(spark.range(20), [F.col("id").asc()], "n")
+    assert numbered.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
